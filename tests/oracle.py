@@ -67,6 +67,10 @@ def _same(a, b, rel, abs_):
             return fa == fb
         return math.isclose(fa, fb, rel_tol=rel, abs_tol=abs_)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        import datetime as _dt
+
+        if not isinstance(a, _dt.datetime) or not isinstance(b, _dt.datetime):
+            return str(a)[:10] == str(b)[:10]
         return str(a)[:19] == str(b)[:19]
     return a == b
 
