@@ -80,3 +80,53 @@ DEMO_QUOTAS = {
     "Web Attack - Sql Injection": 2,
     "Heartbleed": 1,
 }
+
+# Measure columns of the consolidated flow table, in storage order (capture-tool
+# header names lower-cased, runs of other characters than letters and digits made '_').
+MEASURES = (
+    "destination_port",
+    "flow_duration",
+    "total_fwd_packets",
+    "total_backward_packets",
+    "total_length_of_fwd_packets",
+    "total_length_of_bwd_packets",
+    "fwd_packet_length_max",
+    "fwd_packet_length_mean",
+    "bwd_packet_length_mean",
+    "flow_bytes_s",
+    "flow_packets_s",
+    "flow_iat_mean",
+    "flow_iat_std",
+    "flow_iat_max",
+    "fwd_iat_total",
+    "fwd_header_length",
+    "bwd_header_length",
+    "fwd_packets_s",
+    "bwd_psh_flags",
+    "syn_flag_count",
+    "ack_flag_count",
+    "psh_flag_count",
+    "down_up_ratio",
+    "avg_fwd_segment_size",
+    "fwd_avg_bytes_bulk",
+    "subflow_fwd_bytes",
+    "init_win_bytes_forward",
+    "init_win_bytes_backward",
+    "min_seg_size_forward",
+    "active_mean",
+    "idle_std",
+)
+
+# Floating-point measures (the others are integers).
+FLOAT_MEASURES = (
+    "fwd_packet_length_mean",
+    "bwd_packet_length_mean",
+    "flow_bytes_s",
+    "flow_packets_s",
+    "flow_iat_mean",
+    "flow_iat_std",
+    "fwd_packets_s",
+    "avg_fwd_segment_size",
+    "active_mean",
+    "idle_std",
+)
