@@ -83,6 +83,7 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _key(row):
+    row = [None if isinstance(v, float) and math.isnan(v) else v for v in row]
     return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else f"{v:.6g}") for v in row)
 
 
