@@ -130,3 +130,24 @@ FLOAT_MEASURES = (
     "active_mean",
     "idle_std",
 )
+
+# Integer measures stored as 64-bit (the other integer measures are 32-bit).
+BIGINT_MEASURES = (
+    "flow_duration",
+    "total_length_of_fwd_packets",
+    "total_length_of_bwd_packets",
+    "flow_iat_max",
+    "fwd_iat_total",
+    "fwd_header_length",
+    "bwd_header_length",
+    "subflow_fwd_bytes",
+)
+
+
+def measure_type(name: str) -> str:
+    """Storage type of a measure of the consolidated flow table."""
+    if name in FLOAT_MEASURES:
+        return "double"
+    if name in BIGINT_MEASURES:
+        return "bigint"
+    return "int"
