@@ -263,3 +263,56 @@ SELECT day, model_version, count(*) AS benign_n,
 FROM t GROUP BY day, model_version
 """
 )
+
+
+def cv_holdout_gap(
+    spark: SparkSession, tables_dir: str, model: str = "trees", technique: str = "weights"
+) -> DataFrame:
+    """Does each deployed version's macro-F1 on labeled traffic lie within 3 fold deviations of CV?"""
+    from flowlens.functions.labels import model_class
+    from flowlens.operators.metrics import class_metrics, confusion_counts, macro_scores
+    from flowlens.plans.experiments import leaderboard
+
+    lb = leaderboard(spark, tables_dir).where((F.col("model") == model) & (F.col("technique") == technique))
+    cv = lb.select(F.col("macro_f1_mean").alias("cv_mean"), F.col("macro_f1_sd").alias("cv_sd"), F.lit(1).alias("_one"))
+    verdicts = read_table(spark, tables_dir, "verdicts")
+    labels = read_table(spark, tables_dir, "analyst_labels")
+    versions = read_table(spark, tables_dir, "model_versions")
+    cur = with_gated_class(with_manifest(current_verdicts(verdicts), versions))
+    lab = current_labels(labels).select("file_id", "row_no", model_class("label").alias("truth"))
+    j = cur.join(lab, ["file_id", "row_no"]).where("truth IS NOT NULL").withColumnRenamed("class", "predicted")
+    m = macro_scores(class_metrics(confusion_counts(j, ["model_version"]), ["model_version"]), ["model_version"])
+    out = m.withColumn("_one", F.lit(1)).join(cv, "_one")
+    gap = F.col("macro_f1") - F.col("cv_mean")
+    return out.select(
+        "model_version", "cv_mean", "cv_sd", F.col("macro_f1").alias("test_macro_f1"),
+        F.col("n").cast("bigint").alias("n_test"), gap.alias("gap"), (F.abs(gap) <= 3 * F.col("cv_sd")).alias("passes"),
+    )
+
+
+def _cv_holdout_gap_sql() -> str:
+    from flowlens.functions.labels import model_class_sql
+    from flowlens.plans.experiments import LEADERBOARD_SQL, _metrics_sql
+
+    return (
+        f"WITH lb AS ({LEADERBOARD_SQL}),\n"
+        + CURRENT_LABELS_SQL.replace("WITH l AS", "l AS", 1)
+        + CURRENT_VERDICTS_SQL
+        + f"""
+, g AS (
+  SELECT cur.*, {model_class_sql('cl.true_label')} AS truth, m.classes, m.gate_class, m.gate_threshold
+  FROM cur JOIN cl USING (file_id, row_no) JOIN model_versions m USING (model_version)
+),
+q AS (SELECT model_version, truth, {_G['class']} AS predicted FROM g WHERE truth IS NOT NULL)
+"""
+        + _metrics_sql("model_version", "q")
+        + """
+, t AS (SELECT model_version, avg(f1) AS test_macro_f1, CAST(sum(support) AS BIGINT) AS n_test FROM cm GROUP BY ALL)
+SELECT model_version, lb.macro_f1_mean AS cv_mean, lb.macro_f1_sd AS cv_sd, test_macro_f1, n_test,
+       test_macro_f1 - lb.macro_f1_mean AS gap, abs(test_macro_f1 - lb.macro_f1_mean) <= 3 * lb.macro_f1_sd AS passes
+FROM t, lb WHERE lb.model = 'trees' AND lb.technique = 'weights'
+"""
+    )
+
+
+CV_HOLDOUT_GAP_SQL = _cv_holdout_gap_sql()

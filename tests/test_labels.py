@@ -11,6 +11,7 @@ CASES = [
     ("rare_class_detection", labels.rare_class_detection, labels.RARE_CLASS_DETECTION_SQL, ["class"]),
     ("label_agreement", labels.label_agreement, labels.LABEL_AGREEMENT_SQL, ["model_version"]),
     ("daily_false_alarm_drift", labels.daily_false_alarm_drift, labels.DAILY_FALSE_ALARM_DRIFT_SQL, ["day", "model_version"]),
+    ("cv_holdout_gap", labels.cv_holdout_gap, labels.CV_HOLDOUT_GAP_SQL, ["model_version"]),
 ]
 
 
