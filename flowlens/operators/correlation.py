@@ -32,6 +32,8 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
     x = {c: F.when(fin[c], val[c] - F.lit(shift[c])) for c in cols}
     aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    if dense and rows >= 2:
+        return _dense_pearson(df, cols, x, pairs)
     if dense:
         for i, c in enumerate(cols):
             aggs += [F.sum(x[c]).alias(f"s_{i}"), F.sum(x[c] * x[c]).alias(f"ss_{i}")]
@@ -69,6 +71,27 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
     return out
 
 
+def _dense_pearson(df: DataFrame, cols: list[str], shifted: dict, pairs: list) -> list[tuple[str, str, float]]:
+    """All values finite: MLlib's distributed Gram-matrix correlation on mean-shifted vectors.
+
+    One tree aggregation of (columns x columns) partial sums; shifting by the
+    column means first keeps the Gram matrix well conditioned.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    names = [f"_x{i}" for i in range(len(cols))]
+    data = df.select(*[shifted[c].alias(n) for c, n in zip(cols, names)])
+    vec = VectorAssembler(inputCols=names, outputCol="_v").transform(data).select("_v")
+    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    out = []
+    for i, j in pairs:
+        r = float(m[i, j])
+        if r == r:
+            out.append((cols[i], cols[j], max(-1.0, min(1.0, r))))
+    return out
+
+
 def connected_components(nodes: Sequence[str], edges: Sequence[tuple[str, str]]) -> dict[str, str]:
     """Component root (its first node in `nodes` order) for every node touched by an edge.
 
