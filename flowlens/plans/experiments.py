@@ -526,3 +526,18 @@ def write_experiment_reports(spark: SparkSession, tables_dir: str, out_dir: str)
     }
     for name, df in reports.items():
         df.write.mode("errorifexists").option("header", True).csv(f"{out_dir.rstrip('/')}/{name}")
+
+
+def scan_results(
+    spark: SparkSession, tables_dir: str, model: str = "trees", technique: str = "weights"
+) -> DataFrame:
+    """Stored evaluation results for one variant and decision rule, classes ordered by support.
+
+    The per-class pooled report of the chosen run, with a display order
+    (1 = most supported class) and the averages last.
+    """
+    rep = class_report(spark, tables_dir).where((F.col("model") == model) & (F.col("technique") == technique))
+    is_avg = F.col("class").isin("macro avg", "weighted avg")
+    # One row per class of one run: the ordering window runs over that small table.
+    order = F.row_number().over(Window.orderBy(is_avg.cast("int"), F.desc("support"), "class"))
+    return rep.withColumn("display_order", order.cast("int"))

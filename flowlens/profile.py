@@ -1,7 +1,7 @@
 """Default profile: column names, class names and thresholds of the flow data.
 
 Every operator takes these as parameters; the values below are the defaults
-used for captures exported by the CIC flow meter.
+used for flow exports of the capture tool.
 """
 
 from __future__ import annotations

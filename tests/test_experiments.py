@@ -26,3 +26,12 @@ CASES = [
 def test_matches_sql(spark, folder, name, func, sql, key):
     d = data_dir(folder)
     assert_frames_match(func(spark, d).toPandas(), duckdb_frame(d, sql), key=key)
+
+
+def test_scan_results_orders_by_support(spark):
+    d = data_dir("sf0.01")
+    out = ex.scan_results(spark, d).orderBy("display_order").toPandas()
+    classes = out[~out["class"].isin(["macro avg", "weighted avg"])]
+    assert classes.support.is_monotonic_decreasing
+    assert list(out["class"].iloc[-2:]) in (["macro avg", "weighted avg"], ["weighted avg", "macro avg"])
+    assert set(out.model) == {"trees"} and set(out.technique) == {"weights"}
