@@ -404,7 +404,14 @@ NARROW_TYPES_SQL = _narrow_types_sql()
 
 
 def describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, mean, sample deviation, min, median and max of every measure."""
+    """Count, mean, sample deviation, min, median and max of every measure.
+
+    Moments come from one wide aggregate; medians from the distributed exact
+    quantile operator over the long (column, value) form, so no column's
+    values are gathered into one task.
+    """
+    from flowlens.operators.positions import exact_quantiles
+
     flows = _flows(spark, tables_dir)
     measures = measure_columns(flows)
     aggs = []
@@ -416,11 +423,21 @@ def describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg(v).alias(f"mean__{c}"),
             F.stddev_samp(v).alias(f"sd__{c}"),
             F.min(v).alias(f"min__{c}"),
-            F.percentile(v, F.lit(0.5)).alias(f"median__{c}"),
             F.max(v).alias(f"max__{c}"),
         ]
-    fields = {k: k for k in ("count", "mean", "sd", "min", "median", "max")}
-    return long_from_wide(flows.agg(*aggs), measures, fields)
+    fields = {k: k for k in ("count", "mean", "sd", "min", "max")}
+    moments = long_from_wide(flows.agg(*aggs), measures, fields)
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"),
+                     F.when(~is_missing(F.col(c), dtype_of(flows, c)), F.col(c).cast("double")).alias("x"))
+            for c in measures
+        ]
+    )
+    values = flows.select(F.explode(F.filter(entries, lambda e: e["x"].isNotNull())).alias("e")).select("e.column", "e.x")
+    medians = exact_quantiles(values, "x", [0.5], ["column"]).select("column", F.col("value").alias("median"))
+    out = moments.join(medians, "column", "left")
+    return out.select("column", "count", "mean", "sd", "min", "median", "max")
 
 
 def _describe_features_sql() -> str:
