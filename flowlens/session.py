@@ -1,26 +1,33 @@
-"""Session helpers: where durable state (checkpoints) lives."""
+"""Session helpers: the shared folder for durable state, and tables written there once."""
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints.
+    """The folder for checkpoints and intermediate tables, seen by every executor.
 
-    Read from spark.sql.streaming.checkpointLocation, spark.checkpoint.dir or the
-    context's checkpoint directory.  Only a local-mode session without any of
-    them gets a fresh temporary folder.
+    That is spark.checkpoint.dir, or the folder set on the Spark context, or a
+    folder in the warehouse, which every executor can reach as well.
     """
-    for key in ("spark.sql.streaming.checkpointLocation", "spark.checkpoint.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    ctx = spark.sparkContext.getCheckpointDir()
-    if ctx:
-        return ctx.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="flowlens-checkpoints-")
-    raise ValueError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once to the shared folder and read it back.
+
+    Later steps neither repeat its work nor depend on the executors that did
+    it, and the planner knows its size.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
