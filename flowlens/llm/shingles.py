@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle, the whole; without words, none.
     """
     factors = mix(np.arange(101, 101 + width, dtype=np.uint64)) | np.uint64(1)
-    for block in _blocks(texts):
+    for block in text_blocks(texts):
         words, ends = word_hashes(block)
         runs = sum((words[i : len(words) - width + 1 + i] * factors[i] for i in range(width)), np.uint64(0)) if len(words) >= width else words[:0]
         runs = mix(runs)
@@ -74,7 +74,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             start = end
 
 
-def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch in slices of about `BLOCK_BYTES` of text; a longer text is a slice of its own."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):

@@ -144,7 +144,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 )
                 first = last
 
-    spread = files.select("file", "start").repartition(F.col("file"))
+    spread = files.select("file", "start").repartition(max(1, files.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
