@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.spans import SPANS, summary
 from flowlens.session import materialize, new_folder
 from flowlens.sources.tables import read_table
 
@@ -43,7 +44,6 @@ RULES = (
 )
 #: The kinds that every scan reports by count.
 BASE_KINDS = ("assign", "access", "hex")
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
 def find_spans(text: Column, rule: Rule) -> Column:
@@ -134,11 +134,4 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in each document: counts of the base kinds, and all spans as kind:start:end."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = locate_secrets(docs, update_ledger(docs, new_folder(spark, "secret-ledger"))).drop("text")
-    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select(
-        "doc_id",
-        *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in BASE_KINDS],
-        F.sha2(listed(of(*BASE_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-    )
+    return found.select("doc_id", *summary(F.col("secrets"), BASE_KINDS))
