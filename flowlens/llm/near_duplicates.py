@@ -49,18 +49,19 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, node (identifies the set of shingles) and signature of each document."""
+    """doc_id, text_hash, n_shingles, node (identifies the set of shingles) and signature of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(s), _node(s), signature(s).tobytes() if len(s) else None) for s in shingle_sets(batch["text"], width)]
             sizes, nodes, signatures = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
-                names=["doc_id", "n_shingles", "node", "signature"],
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "node", "signature"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, signature binary")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return hashed.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, node long, signature binary")
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -123,8 +124,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Group documents (doc_id, text) whose shingle sets share `percent` of their union, directly or in a chain.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the
-    group), kept (the document with that doc_id) and node (equal for equal
-    sets), one row per row.  Texts without words, also null, are alone.  Null
+    group), kept (the document with that doc_id) and text_hash (xxhash64 of
+    the text), one row per row.  Texts without words, also null, are alone.  Null
     doc_ids never name a group unless it has no other.
     """
     sketches = materialize(sketch(docs, width), "sketches")
@@ -152,9 +153,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = materialize(named.join(groups, "root", "left").select("node", F.coalesce("group_doc", "doc_id").alias("component_id")), "components")
     return (
-        sketches.select("doc_id", "n_shingles", "node").join(named, "node", "left")
+        sketches.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "node")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
     )
 
 
