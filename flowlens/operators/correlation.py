@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,81 +16,42 @@ from flowlens.operators.profiling import dtype_of
 def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, float]]:
     """r for each pair (a before b) over rows where both values are finite; undefined pairs omitted.
 
-    Two aggregations over the table: column means, then shifted co-moments of
-    every pair in one wide aggregate.  Only the (columns x columns) moment row
-    reaches the driver.
+    Each row becomes one vector of presence flags, values less their mean, and
+    squares.  The sum of its outer products holds the count, sums and products
+    of every pair.  Tasks add up their own rows, and the driver receives one
+    matrix.
     """
     cols = list(columns)
-    fin = {c: is_finite(F.col(c), dtype_of(df, c)) for c in cols}
-    val = {c: F.col(c).cast("double") for c in cols}
-    first = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(fin[c]).alias(f"n_{i}") for i, c in enumerate(cols)],
-        *[F.avg(F.when(fin[c], val[c])).alias(f"m_{i}") for i, c in enumerate(cols)],
-    ).first()
-    rows = first["_rows"]
-    shift = {c: (first[f"m_{i}"] or 0.0) for i, c in enumerate(cols)}
-    dense = all(first[f"n_{i}"] == rows for i in range(len(cols)))
-    x = {c: F.when(fin[c], val[c] - F.lit(shift[c])) for c in cols}
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    if dense and rows >= 2:
-        return _dense_pearson(df, cols, x, pairs)
-    if dense:
-        for i, c in enumerate(cols):
-            aggs += [F.sum(x[c]).alias(f"s_{i}"), F.sum(x[c] * x[c]).alias(f"ss_{i}")]
-        for i, j in pairs:
-            aggs.append(F.sum(x[cols[i]] * x[cols[j]]).alias(f"p_{i}_{j}"))
-    else:
-        for i, j in pairs:
-            a, b = cols[i], cols[j]
-            both = fin[a] & fin[b]
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            aggs += [
-                F.count_if(both).alias(f"n_{i}_{j}"),
-                F.sum(xa).alias(f"sa_{i}_{j}"), F.sum(xb).alias(f"sb_{i}_{j}"),
-                F.sum(xa * xa).alias(f"saa_{i}_{j}"), F.sum(xb * xb).alias(f"sbb_{i}_{j}"),
-                F.sum(xa * xb).alias(f"p_{i}_{j}"),
-            ]
-    m = df.agg(*aggs).first() if aggs else None
+    finite = [is_finite(F.col(c), dtype_of(df, c)) for c in cols]
+    value = [F.when(f, F.col(c).cast("double")) for c, f in zip(cols, finite)]
+    means = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(value)]).first()
+    data = df.select(*[(v - F.lit(means[i] or 0.0)).alias(f"x{i}") for i, v in enumerate(value)])
+    size = 3 * len(cols)
+
+    def outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            there = ~np.isnan(x)
+            x = np.where(there, x, 0.0)
+            rows = np.hstack([there, x, x * x])
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], names=["cell", "total"])
+
+    cells = data.mapInArrow(outer_products, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).collect()
+    sums = np.zeros(size * size)
+    for cell, total in cells:
+        sums[cell] = total
+    blocks = sums.reshape(3, len(cols), 3, len(cols))
     out = []
-    for i, j in pairs:
-        if dense:
-            n, sa, sb = rows, m[f"s_{i}"], m[f"s_{j}"]
-            saa, sbb = m[f"ss_{i}"], m[f"ss_{j}"]
-        else:
-            n, sa, sb = m[f"n_{i}_{j}"], m[f"sa_{i}_{j}"], m[f"sb_{i}_{j}"]
-            saa, sbb = m[f"saa_{i}_{j}"], m[f"sbb_{i}_{j}"]
-        sab = m[f"p_{i}_{j}"]
-        if not n or n < 2 or sab is None:
-            continue
-        va = n * saa - sa * sa
-        vb = n * sbb - sb * sb
-        if va <= 0 or vb <= 0:
-            continue
-        r = (n * sab - sa * sb) / (va * vb) ** 0.5
-        out.append((cols[i], cols[j], max(-1.0, min(1.0, r))))
-    return out
-
-
-def _dense_pearson(df: DataFrame, cols: list[str], shifted: dict, pairs: list) -> list[tuple[str, str, float]]:
-    """All values finite: MLlib's distributed Gram-matrix correlation on mean-shifted vectors.
-
-    One tree aggregation of (columns x columns) partial sums; shifting by the
-    column means first keeps the Gram matrix well conditioned.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    names = [f"_x{i}" for i in range(len(cols))]
-    data = df.select(*[shifted[c].alias(n) for c, n in zip(cols, names)])
-    vec = VectorAssembler(inputCols=names, outputCol="_v").transform(data).select("_v")
-    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
-    out = []
-    for i, j in pairs:
-        r = float(m[i, j])
-        if r == r:
-            out.append((cols[i], cols[j], max(-1.0, min(1.0, r))))
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            n, sa, sb = blocks[0, i, 0, j], blocks[1, i, 0, j], blocks[0, i, 1, j]
+            saa, sbb, sab = blocks[2, i, 0, j], blocks[0, i, 2, j], blocks[1, i, 1, j]
+            va, vb = n * saa - sa * sa, n * sbb - sb * sb
+            # Rounding leaves a constant column a trace of variance.
+            if n >= 2 and va > 1e-9 * n * saa and vb > 1e-9 * n * sbb:
+                out.append((cols[i], cols[j], float(np.clip((n * sab - sa * sb) / np.sqrt(va * vb), -1.0, 1.0))))
     return out
 
 

@@ -158,10 +158,10 @@ def pr_points(scores: DataFrame, group_cols: Sequence[str], max_points: int = 40
     )
     allp = pts.unionByName(last)
     w = Window.partitionBy(*g).orderBy("score")
-    allp = allp.withColumn("position", (F.row_number().over(w) - 1).cast("int")).withColumn(
+    allp = allp.withColumn("position", (F.row_number().over(w) - 1).cast("bigint")).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy(*g))
     )
     k = max_points - 1
     i = F.floor((F.col("position") * k + F.col("_n") - 2) / (F.col("_n") - 1))
     kept = (F.col("_n") <= max_points) | (F.floor(i * (F.col("_n") - 1) / k) == F.col("position"))
-    return allp.where(kept).select(*g, "position", "precision", "recall")
+    return allp.where(kept).select(*g, F.col("position").cast("int").alias("position"), "precision", "recall")

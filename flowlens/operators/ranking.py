@@ -24,7 +24,7 @@ def seeded_rank(
     group_cols: Sequence[str],
     id_col: str,
     seed: int,
-    bucket_bits: int = 10,
+    bucket_bits: int = 16,
     rank_col: str = "rank",
     hash_col: str = "_hash",
 ) -> DataFrame:

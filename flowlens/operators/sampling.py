@@ -46,7 +46,7 @@ def stratified_split(
     quotas = largest_remainder_quotas(counts, label_col, test_share)
     ranked = seeded_rank(df, [label_col], id_col, seed)
     # One quota row per label.
-    joined = ranked.join(F.broadcast(quotas.select(label_col, "n_test")), on=label_col, how="inner")
+    joined = ranked.join(quotas.select(label_col, "n_test"), on=label_col, how="inner")
     split = F.when(F.col("rank") < F.col("n_test"), F.lit("test")).otherwise(F.lit("train"))
     return joined.withColumn("split", split).drop("rank", "_hash", "n_test"), quotas
 
@@ -63,7 +63,7 @@ def stratified_folds(
     offsets = counts.select(target_col, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     ranked = seeded_rank(df, [target_col], id_col, seed)
     # One offset row per class.
-    joined = ranked.join(F.broadcast(offsets), on=target_col, how="inner")
+    joined = ranked.join(offsets, on=target_col, how="inner")
     fold = F.pmod(F.col("rank") + F.col("_start"), F.lit(k)).cast("int")
     return joined.withColumn("fold", fold).drop("rank", "_hash", "_start")
 
@@ -96,7 +96,7 @@ def quota_sample(
     """Exactly quota rows per label, shuffled and numbered row_no 1..total; fails if a label is short."""
     spark = df.sparkSession
     q = spark.createDataFrame(list(quotas.items()), f"{label_col} string, quota bigint")
-    wanted = df.join(F.broadcast(q), on=label_col, how="inner")
+    wanted = df.join(q, on=label_col, how="inner")
     have = wanted.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
     short = q.join(have, on=label_col, how="left").where(F.coalesce("n", F.lit(0)) < F.col("quota")).collect()
     if short:

@@ -51,9 +51,12 @@ def current_labels(labels: DataFrame) -> DataFrame:
 
 
 def with_manifest(verdicts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Attach each verdict's model manifest (one row per deployed version)."""
+    """Attach each verdict's model manifest (one row per deployed version).
+
+    Verdicts of an unknown version stay, without a class, so totals are whole.
+    """
     manifest = versions.select(*MANIFEST_COLUMNS)
-    return verdicts.join(F.broadcast(manifest), on="model_version", how="inner")
+    return verdicts.join(manifest, on="model_version", how="left")
 
 
 def with_gated_class(df: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowlens import profile
 from flowlens.functions.labels import normalize_label
-from flowlens.functions.names import column_name
 from flowlens.sources.csv_text import capture_value, cell_at, data_lines, file_lines, headers
 from flowlens.sources.tables import read_table
 
@@ -29,25 +28,14 @@ def consolidate(files: DataFrame, lines: DataFrame, measures=profile.MEASURES) -
     )
     wanted = list(measures) + ["label"]
     pos = {c: F.array_position(F.col("snames"), F.lit(c)).cast("int") for c in wanted}
-    # Second column with the same name as an earlier one (the repeated column), 0 when none.
-    idx = F.sequence(F.lit(1), F.size("snames"))
-    dup_pos = F.coalesce(
-        F.try_element_at(
-            F.filter(idx, lambda i: F.array_position(F.col("snames"), F.element_at(F.col("snames"), i)) < i), F.lit(1)
-        ),
-        F.lit(0),
-    )
-    first_of_dup = F.when(dup_pos > 0, F.array_position(F.col("snames"), F.element_at(F.col("snames"), dup_pos)))
-    h = h.select(
-        "file_id", *[pos[c].alias(f"p_{c}") for c in wanted], dup_pos.alias("p_dup"),
-        F.coalesce(first_of_dup, F.lit(0)).cast("int").alias("p_orig"),
-    )
+    first_at = lambda i: F.array_position("names", F.element_at("names", i)).cast("int")
+    places = F.transform(F.sequence(F.lit(1), F.size("names")), lambda i: F.struct(i.alias("at"), first_at(i).alias("first")))
+    h = h.select("file_id", *[pos[c].alias(f"p_{c}") for c in wanted], F.filter(places, lambda p: p["first"] < p["at"]).alias("repeats"))
     paths = files.select("file_id", F.element_at(F.split("path", "/"), -1).alias("source_file"))
     rows = data_lines(cap).join(h, "file_id").join(paths, "file_id")
-    differs = (F.col("p_dup") > 0) & ~cell_at(F.col("cells"), F.col("p_dup")).eqNullSafe(
-        cell_at(F.col("cells"), F.col("p_orig"))
-    )
-    bad = rows.where(differs).select("source_file").distinct().limit(20).collect()
+    cell = lambda at: cell_at(F.col("cells"), at)
+    differs = F.exists("repeats", lambda p: ~cell(p["at"]).eqNullSafe(cell(p["first"])))
+    bad = rows.where(differs).select("source_file").distinct().collect()
     if bad:
         names = ", ".join(sorted(r["source_file"] for r in bad))
         raise RepeatedColumnMismatch(f"repeated column differs from the original in: {names}")
@@ -64,7 +52,3 @@ def consolidate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_consolidated(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Batch entry: consolidate and write Parquet once, refusing to overwrite."""
     consolidate_captures(spark, tables_dir).write.mode("errorifexists").parquet(out_path)
-
-
-def header_storage_name(header: str) -> str:
-    return column_name(header)

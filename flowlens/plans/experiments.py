@@ -418,14 +418,14 @@ def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = rows.groupBy("fold", "truth").agg(F.count(F.lit(1)).alias("n"))
     # Small tables from here on: one row per fold and class.
     folds = per.select("fold").distinct()
-    grid = class_grid(folds, classes, "truth").withColumn(
-        "order", F.array_position(class_literal(classes), F.col("truth"))
-    )
+    known = F.array_position(class_literal(classes), F.col("truth"))
+    every = class_grid(folds, classes, "truth").select("truth").union(per.select("truth")).distinct()
+    grid = folds.join(every, F.lit(True)).withColumn("order", F.when(known > 0, known).otherwise(len(classes) + 1))
     g = grid.join(per, ["fold", "truth"], "left").fillna(0, ["n"])
     tot = g.groupBy("truth").agg(F.sum("n").alias("total"))
     g = g.join(tot, "truth").withColumn("others", F.col("total") - F.col("n"))
     choice = g.groupBy("fold").agg(
-        F.max_by("truth", F.struct(F.col("others"), -F.col("order"))).alias("predicted_class"),
+        F.min_by("truth", F.struct(-F.col("others"), "order", "truth")).alias("predicted_class"),
         F.sum("n").alias("n_test"),
     )
     j = g.join(choice, "fold")
@@ -443,7 +443,9 @@ WITH m AS (SELECT classes FROM model_versions ORDER BY trained_at DESC LIMIT 1),
 fr AS (SELECT flow_id, {_TRUTH} AS truth FROM (SELECT flow_id, {normalize_label_sql('label')} AS nl FROM flow_records)),
 rows AS (SELECT DISTINCT fp.flow_id, fp.fold, fr.truth FROM fold_predictions fp JOIN fr USING (flow_id) WHERE truth IS NOT NULL),
 folds AS (SELECT DISTINCT fold FROM rows),
-g AS (SELECT fold, c AS truth, o AS ord FROM folds, (SELECT unnest(classes) AS c, unnest(range(1, len(classes) + 1)) AS o FROM m)),
+k AS (SELECT unnest(classes) AS c, unnest(range(1, len(classes) + 1)) AS o FROM m),
+kk AS (SELECT * FROM k UNION ALL SELECT DISTINCT truth, 1000 FROM rows WHERE truth NOT IN (SELECT c FROM k)),
+g AS (SELECT fold, c AS truth, o AS ord FROM folds, kk),
 per AS (SELECT fold, truth, count(*) AS n FROM rows GROUP BY ALL),
 gg AS (SELECT g.*, coalesce(per.n, 0) AS n FROM g LEFT JOIN per USING (fold, truth)),
 tot AS (SELECT truth, sum(n) AS total FROM gg GROUP BY truth),

@@ -22,6 +22,7 @@ from flowlens.operators.profiling import (
     measure_columns,
     with_normalized_label,
 )
+from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 _NL = normalize_label_sql("label")
@@ -488,7 +489,7 @@ def class_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     # At most two rows per measure: a bounded broadcast.
     fences = q.select("column", "group", (F.col("q1") - 1.5 * iqr).alias("lo"), (F.col("q3") + 1.5 * iqr).alias("hi"))
-    w = lg.join(F.broadcast(fences), ["column", "group"]).where((F.col("y") >= F.col("lo")) & (F.col("y") <= F.col("hi")))
+    w = lg.join(fences, ["column", "group"]).where((F.col("y") >= F.col("lo")) & (F.col("y") <= F.col("hi")))
     whiskers = w.groupBy("column", "group").agg(F.min("y").alias("lower_whisker"), F.max("y").alias("upper_whisker"))
     return q.join(whiskers, ["column", "group"], "left").select(
         "column", "group", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker"
@@ -547,17 +548,16 @@ def approx_feature_quantiles(
 def baseline_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monday traffic (the detectors' baseline) against the rest; fails if the baseline has attacks."""
     flows = _flows(spark, tables_dir)
-    sl = F.when(F.col("source_file").startswith(profile.BASELINE_PREFIX), "baseline").otherwise("rest")
-    benign = normalize_label("label") == F.lit(profile.BENIGN)
-    c = flows.groupBy(sl.alias("slice")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(benign).alias("n_benign")
+    monday = F.coalesce(F.col("source_file").startswith(profile.BASELINE_PREFIX), F.lit(False))
+    benign = F.coalesce(normalize_label("label") == F.lit(profile.BENIGN), F.lit(False))
+    part = lambda name, rows: F.struct(
+        F.lit(name).alias("slice"), F.count_if(rows).alias("n_rows"), F.count_if(rows & benign).alias("n_benign"),
+        F.count_if(rows & ~benign).alias("n_other"),
     )
-    c = c.withColumn("n_other", F.col("n_rows") - F.col("n_benign"))
-    guard = F.when(
-        (F.col("slice") == "baseline") & (F.col("n_other") > 0),
-        F.raise_error(F.lit("baseline slice holds non-benign flows")),
-    )
-    return c.select("slice", "n_rows", "n_benign", F.coalesce(guard.cast("bigint"), F.col("n_other")).alias("n_other"))
+    counts = materialize(flows.agg(F.array(part("baseline", monday), part("rest", ~monday)).alias("s")).select(F.inline("s")), "baseline-slice")
+    if counts.where("slice = 'baseline' and n_other > 0").count():
+        raise ValueError("the baseline slice holds non-benign flows")
+    return counts
 
 
 BASELINE_SLICE_SQL = f"""

@@ -23,12 +23,12 @@ LATENESS = "4 days"
 
 def hourly_alert_counts(verdict_stream: DataFrame, versions: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming aggregation: per hour of scored_at, distinct verdicts, alerts and anomalies."""
-    # Watermarks need instants; scored_at is wall-clock time, read in the session zone and cast back.
+    # Watermarks need instants.  The hours are those of scored_at itself, which has no time zone.
     timed = verdict_stream.withColumn("_event", F.col("scored_at").cast("timestamp"))
     deduped = timed.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["verdict_id"])
     g = with_gated_class(with_manifest(deduped, versions))
     g = g.withColumn("anomalous", anomalous(F.col("anomaly_score"), F.col("cutoff_1")))
-    return g.groupBy(F.window("_event", "1 hour")).agg(
+    return g.groupBy(F.window("scored_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("verdicts"),
         F.count_if(F.col("class") != F.lit(profile.BENIGN)).alias("alerts"),
         F.count_if("anomalous").alias("anomalies"),
