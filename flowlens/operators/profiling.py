@@ -52,8 +52,8 @@ def duplicate_groups(df: DataFrame, measures: Sequence[str], label: str = "label
     """One row per group of flows equal in all measures and the (normalised) label.
 
     `first` is the whole first row of the group by (source_file, flow_id) and
-    `copies` the group size.  A hash aggregate combines map-side, so a group
-    holding a large share of the table never lands whole in one task.
+    `copies` the group size.  Tasks combine their own rows before the shuffle,
+    so a group holding a large share of the table never lands whole in one task.
     """
     cols = df.columns
     keyed = df.select(*cols, *dedup_keys(df, measures))

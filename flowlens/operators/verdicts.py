@@ -29,8 +29,8 @@ def distinct_records(df: DataFrame, key: str) -> DataFrame:
 def current_per_row(df: DataFrame, order: list[str]) -> DataFrame:
     """The record of each (file_id, row_no) with the largest `order` tuple.
 
-    A max_by aggregation combines map-side, so a row scored many times never
-    forces its records through one sort.
+    Tasks combine their own records before the shuffle, so a row scored many
+    times sends one record per task.
     """
     cols = [c for c in df.columns]
     picked = df.groupBy("file_id", "row_no").agg(
