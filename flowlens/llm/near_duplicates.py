@@ -5,9 +5,11 @@ Every set of word shingles is hashed once; its smallest hash in each of
 order that all sets share.  Bands of the signature are bucket keys.  In a
 bucket every member is paired with one centre only, so a bucket of a million
 copies gives a million pairs, not half a trillion.  Pairs are confirmed on the
-full sets, and confirmed links joined into components.  A second pass gives
-members of shared buckets, when still in different components, other centres
-and longer bands, in which only close texts meet.
+full sets, and confirmed links joined into components.  Further passes look for
+links between components that share a bucket, with longer bands, in which only
+close texts meet.  There the centres come from the smallest component, so a
+text at the edge of a large group meets all of the group.  They end when a pass
+finds no new link.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.shingles import shingle_sets
@@ -25,8 +27,10 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 BINS = 128
-#: Bins per band: first pass, and second pass.
+#: Bins per band: first pass, and further passes.
 BANDS, CLOSE_BANDS = (4,), (4, 8, 12, 16)
+#: Centres of a bucket in each further pass.
+CENTRES = 4
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
 
@@ -78,16 +82,27 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
 
 
-def star_pairs(nodes: DataFrame, bands: Sequence[int], seed: int) -> DataFrame:
-    """Pairs (a, b), a < b: each member of a bucket with the bucket's centre, chosen by hash."""
+def _named(chosen: Column) -> Column:
+    return F.struct(chosen["node"].alias("centre"), chosen["root"].alias("centre_root"))
+
+
+def star_pairs(nodes: DataFrame, bands: Sequence[int], seeds: Sequence[int]) -> DataFrame:
+    """Pairs (a, b), a < b, of nodes of different components: members of a bucket with the bucket's centres.
+
+    A centre is a member of the smallest component in the bucket, chosen by hash, one for each seed.
+    `nodes` has node, signature, root (the component) and members (its size).
+    """
     around = F.concat("signature", "signature")
     keys = [F.xxhash64(F.substring(around, 4 * at + 1, 4 * size), F.lit(size), F.lit(at)) for size in bands for at in range(0, BINS, 4)]
-    # The mask makes the smallest number a random member of each bucket, and comes off again.
-    masked = F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(seed)))
-    members = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(masked).alias("low")).where("n > 1")
-    centres = centres.select("bucket", F.col("low").bitwiseXOR(F.xxhash64("bucket", F.lit(seed))).alias("centre"))
-    pairs = members.join(centres, "bucket").where("node != centre")
+    # The mask makes the smallest number a random member of each bucket.
+    chosen = [F.min(F.struct("members", F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(s))), "node", "root")) for s in seeds]
+    members = nodes.select("node", "root", "members", F.explode(F.array(*keys)).alias("bucket"))
+    centres = members.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.array_distinct(F.transform(F.array(*chosen), _named)).alias("centres")
+    )
+    centres = centres.where("low != high").select("bucket", F.explode("centres").alias("centre"))
+    centres = centres.select("bucket", "centre.*")
+    pairs = members.join(centres, "bucket").where("root != centre_root")
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -131,21 +146,26 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sketches = materialize(sketch(docs, width), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = materialize(nodes, "nodes")
-    pairs = materialize(star_pairs(nodes, BANDS, 1), "pairs")
+    alone = nodes.select("node", "signature", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("members"))
+    pairs = materialize(star_pairs(alone, BANDS, [0]), "pairs")
     paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node"), "paired")
     of_pairs = paired.select(F.col("doc_id").alias("of"))
     own = docs.select("doc_id", "text").join(of_pairs, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
     sets = full_sets(own, width).join(paired.select("node"), "node", "left_semi").dropDuplicates(["node"])
     sets = materialize(sets, "sets")
-    links = materialize(confirmed(pairs, sets, percent), "confirmed")
-    roots = components(links)
-
-    label = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
-    again = star_pairs(paired, CLOSE_BANDS, 2).join(pairs, ["a", "b"], "left_anti")
-    again = materialize(again.join(label("a"), "a", "left").join(label("b"), "b", "left").where(apart).select("a", "b"), "pairs")
-    more = confirmed(again, sets, percent)
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    roots = components(confirmed(pairs, sets, percent))
+
+    tried, seed = pairs, 1
+    while True:
+        sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))  # the root itself has no row
+        grouped = paired.select("node", "signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        grouped = grouped.join(sizes, "root", "left").fillna(1, ["members"])
+        again = materialize(star_pairs(grouped, CLOSE_BANDS, range(seed, seed + CENTRES)).join(tried, ["a", "b"], "left_anti"), "pairs")
+        more = materialize(confirmed(again, sets, percent), "confirmed")
+        if more.isEmpty():
+            break
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        tried, seed = tried.union(again), seed + CENTRES
 
     groups = roots.join(nodes.select("node", "doc_id"), "node").groupBy("root").agg(F.min("doc_id").alias("least"))
     rooted = nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("root_doc"))
