@@ -94,8 +94,8 @@ def star_pairs(nodes: DataFrame, bands: Sequence[int], seeds: Sequence[int]) ->
     """
     around = F.concat("signature", "signature")
     keys = [F.xxhash64(F.substring(around, 4 * at + 1, 4 * size), F.lit(size), F.lit(at)) for size in bands for at in range(0, BINS, 4)]
-    # The mask makes the smallest number a random member of each bucket.
-    chosen = [F.min(F.struct("members", F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(s))), "node", "root")) for s in seeds]
+    # Buckets with the same members choose the same centres, which keeps pairs few.
+    chosen = [F.min(F.struct("members", F.xxhash64("node", F.lit(s)), "node", "root")) for s in seeds]
     members = nodes.select("node", "root", "members", F.explode(F.array(*keys)).alias("bucket"))
     centres = members.groupBy("bucket").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.array_distinct(F.transform(F.array(*chosen), _named)).alias("centres")
