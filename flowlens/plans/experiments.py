@@ -362,6 +362,37 @@ FROM l GROUP BY ALL
 """
 )
 
+PIVOT_CLASSES = {
+    "bot": "Bot",
+    "web_attack": "Web Attack",
+    "ssh_patator": "SSH-Patator",
+    "dos_slowhttptest": "DoS Slowhttptest",
+    "dos_slowloris": "DoS slowloris",
+    "benign": profile.BENIGN,
+}
+
+
+def metric_pivot(spark: SparkSession, tables_dir: str, as_text: bool = False) -> DataFrame:
+    """Minority-class metrics side by side, one row per metric, model and technique.
+
+    Cells are means over folds, or with `as_text` 'mean ± sd' with three
+    decimals.  Average precision is given for the minority classes only.
+    """
+    cell = F.col("mean")
+    if as_text:
+        cell = F.format_string("%.3f ± %.3f", "mean", "sd")
+        cell = F.when(F.col("sd").isNull(), F.format_string("%.3f", "mean")).otherwise(cell)
+    shown = ~((F.col("class") == profile.BENIGN) & (F.col("metric") == "ap"))
+    cells = [F.max(F.when((F.col("class") == c) & shown, cell)).alias(name) for name, c in PIVOT_CLASSES.items()]
+    return class_fold_summary(spark, tables_dir).groupBy("metric", *RUN).agg(*cells)
+
+
+METRIC_PIVOT_SQL = f"""
+SELECT metric, model, technique,
+       {', '.join(f"max(mean) FILTER (class = '{c}' AND (class <> '{profile.BENIGN}' OR metric <> 'ap')) AS {name}" for name, c in PIVOT_CLASSES.items())}
+FROM ({CLASS_FOLD_SUMMARY_SQL}) GROUP BY ALL
+"""
+
 
 def false_alarm_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of benign flows predicted as an attack, and the three classes taking most of them."""
