@@ -12,7 +12,9 @@ from flowlens.functions.hashing import seeded_hash_sql
 from flowlens.functions.labels import model_class, model_class_sql, normalize_label_sql
 from flowlens.operators import cleaning, sampling
 from flowlens.operators.correlation import connected_components, pairwise_pearson
+from flowlens.operators.neighbours import oversample
 from flowlens.operators.profiling import measure_columns
+from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 SEED = 42
@@ -275,6 +277,14 @@ def pruned_feature_list(pruned: DataFrame) -> list[str]:
     return [r["feature"] for r in pruned.where("kept").orderBy("position").collect()]
 
 
+def smote(spark: SparkSession, tables_dir: str, target: int = 20_000, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Train flows, with synthetic ones added to every model class below `target` rows."""
+    train = split_rows(spark, tables_dir, "train", seed)
+    features = pruned_feature_list(prune_features_of(train))
+    rows = train.withColumn("class", model_class("label")).where("class is not null")
+    return oversample(materialize(rows.select("flow_id", "class", *features), "train-rows"), features, target, k, seed)
+
+
 # ------------------------------------------------------------------ scaling
 def fit_standardizer(fit_slice: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: n, mean, population sd and scale (sd, or 1 when sd is 0)."""
