@@ -33,11 +33,21 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+#: A private key from its first line through its last.  Where the last line is missing: header lines, then
+#: runs of base64 with what separates them in files, quotes and escaped strings, and a shorter run that ends a line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:\s*+(?:\\[nr])*+[A-Z][A-Za-z]*+-[A-Za-z]++: [^\s\\]++)*+"
+    r"""(?:[\s"'\\,>#*|]*+[A-Za-z0-9+/]{16,}+={0,2}+)*+"""
+    r"""(?:["'\\,+\x20\t]*+\r?\n?[\x20\t"'>#*|]*+[A-Za-z0-9+/]++(?:={1,2}+|(?=[\r\n"'\\]|\z)))?+)"""
+)
+
 RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", 2, _PRIVATE_KEY),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("vendor_token", 1, r"gh[opusr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{16,}"),
     Rule("url_login", 1, r"://[^\s/:@]{1,80}:[^\s/:@]{3,80}@"),
