@@ -20,7 +20,7 @@ from flowlens.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 #: Each ratio with the least distance from the median at which a document may fail.
-RATIOS = {"symbol_ratio": 0.1, "capital_ratio": 0.25, "duplicate_line_ratio": 0.2, "repeat_ratio": 0.4, "word_length": 4.0}
+RATIOS = {"symbol_ratio": 0.1, "capital_ratio": 0.25, "duplicate_line_ratio": 0.35, "repeat_ratio": 0.4, "word_length": 4.0}
 #: A group with fewer documents takes the sketches of its whole language.
 LEAST_GROUP = 100
 #: Quartile distances from the median beyond which a document fails.
@@ -39,14 +39,14 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_capitals to `docs`.
+    """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words and n_capitals to `docs`.
 
     word_chars: characters in words.  n_symbols: characters of `SYMBOLS`.
-    n_dup_lines: lines with a word that equal an earlier line.
+    n_lines: lines with a word.  n_dup_lines: those that equal an earlier line.
     n_repeat_words: words in three-word windows that occur twice or more in the
     text.  n_capitals: A to Z.  Null and empty texts have zeros.
     """
-    added = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"}
+    added = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"}
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         F.struct(*[c for c in docs.columns if c.lower() not in added]).alias("doc"),
@@ -60,7 +60,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     hashes = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2)))
     rows = rows.select(
         "doc", F.size("words").alias("n_words"), "word_chars", "n_symbols", "n_capitals",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.when(F.size("words") > 3, hashes).alias("hashes"),
     )
     windows = F.array_sort(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
@@ -74,7 +74,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     return rows.select(
         "doc.*",
-        *[F.col(c).cast("bigint").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")],
+        *[F.col(c).cast("bigint").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines")],
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
         F.col("n_capitals").cast("bigint").alias("n_capitals"),
     )
@@ -85,7 +85,7 @@ def with_ratios(stats: DataFrame) -> DataFrame:
     return stats.withColumns({
         "symbol_ratio": F.col("n_symbols") / words,
         "capital_ratio": F.col("n_capitals") / chars,
-        "duplicate_line_ratio": F.col("n_dup_lines") / words,
+        "duplicate_line_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_ratio": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     })

@@ -77,6 +77,14 @@ def test_rules_drop_what_stands_out_in_its_group(spark):
     assert all(kept[i] for i in range(10, 200)) and not any(kept[900 + i] for i in range(9)) and not kept[1]
 
 
+def test_rules_drop_texts_whose_lines_repeat(spark):
+    unique = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    rows = [(i, unique(i, 60), "en", "a", 0) for i in range(200)]
+    rows.append((900, "\n".join(line for i in range(6) for line in ("read more here", unique(900 + i, 20))), "en", "a", 0))
+    kept = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judge_statistics(text_statistics(documents(spark, rows))).collect()}
+    assert kept.pop(900) == (False, False) and set(kept.values()) == {(False, True)}
+
+
 def test_shingles_equal_sets_of_tuples():
     draw = random.Random(4)
     texts = [None, "", " ", "a", "A b", "a b c d", "A B C D a b c d"] + ["".join(draw.choices("aAbé \n\t", k=50)) for _ in range(500)]
