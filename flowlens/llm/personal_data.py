@@ -11,6 +11,7 @@ weights from the spans that the rules find in a sample of the corpus.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from math import exp, log
@@ -188,7 +189,7 @@ def fit_field(docs: DataFrame, most: int = SAMPLE_RUNS) -> SpanField:
     thin = F.pmod(F.xxhash64("text"), F.lit(max(1, hinted.count() // most))) == 0
     context = F.regexp_extract_all("text", F.lit(r"(?:[^\x20\x09-\x0D]{0,60}[0-9@][^\x20\x09-\x0D]{0,60} ?){1,12}"), F.lit(0))
     rows = hinted.where(thin).select(F.slice(context, 1, 4).alias("runs")).limit(most).collect()
-    samples = sorted({t for r in rows for t in r["runs"]})[: 2 * most]
+    samples = sorted({t for r in rows for t in r["runs"]}, key=lambda t: (zlib.crc32(t.encode()), t))[: 2 * most]
     field = SpanField()
     for epoch in range(EPOCHS):
         for text in samples:
