@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,8 +153,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens
     seen in training), train_tokens, base_score (log10 of smoothed word
-    frequencies) and score (log10 probability by the context tree).  A null
-    text is empty: its only token is the end.
+    frequencies), score (log10 probability by the context tree) and
+    bits_per_byte (code length by the context tree, the end counted as a byte).
+    A null text is empty: its only token is the end.
     """
     row = F.monotonically_increasing_id()
     chunks = materialize(docs.select("doc_id", "held_out", "text", F.floor(row / CHUNK_ROWS).alias("chunk")), "chunks")
@@ -177,14 +179,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
             sizes.append(np.diff(ends, prepend=0) + 1)
             seen.append(upto(count > 0) + (texts > 0))
             base.append(upto(np.log10((count + 0.1) / scale)) + np.log10((texts + 0.1) / scale))
+        likely, size = tree.value.score(column), pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False) + 1
         join = lambda parts, kind: pa.array(np.concatenate(parts) if parts else [], kind)
         return pa.table({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": join(sizes, pa.int64()), "n_known": join(seen, pa.int64()),
             "train_tokens": pa.array(np.full(len(rows), total), pa.int64()), "base_score": join(base, pa.float64()),
-            "score": pa.array(tree.value.score(column), pa.float64()),
+            "score": pa.array(likely, pa.float64()), "bits_per_byte": pa.array(-likely * np.log2(10) / size, pa.float64()),
         })
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     looked_up = words.select("chunk", "word", "count").groupBy("chunk")
     return chunks.groupBy("chunk").cogroup(looked_up).applyInArrow(score, schema)
 
