@@ -2,23 +2,27 @@
 
 Every set of word shingles is hashed once; its smallest hash in each of
 `BINS` bins is the signature, and an empty bin borrows from another bin in an
-order that all sets share.  Bands of the signature are bucket keys.  In a
+order that all sets share.  Only texts most of whose shingles occur in other
+texts can have a partner, and only they go on.  Bands of the signature are bucket keys.  In a
 bucket every member is paired with one centre only, so a bucket of a million
 copies gives a million pairs, not half a trillion.  Pairs are confirmed on the
-full sets, and confirmed links joined into components.  Further passes look for
+full sets, and confirmed links joined into components.  A second pass looks for
 links between components that share a bucket, with longer bands, in which only
 close texts meet.  There the centres come from the smallest component, so a
-text at the edge of a large group meets all of the group.  They end when a pass
-finds no new link.
+text at the edge of a large group meets all of the group.  Buckets can miss
+links, so an exact join on the rarest shingles then finds every link left
+between components.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +31,12 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 BINS = 128
-#: Bins per band: first pass, and further passes.
+#: Bins per band: first and second pass.
 BANDS, CLOSE_BANDS = (4,), (4, 8, 12, 16)
-#: Centres of a bucket in each further pass.
+#: Centres of a bucket in the second pass.
 CENTRES = 4
+#: Shingles that are compared with each other, and sent, in one go.
+RANGE_SHINGLES, PART_SHINGLES, PART_SETS = 1_000_000, 4_000_000, 50_000
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
 
@@ -82,6 +88,64 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
 
 
+def with_shared_shingles(docs: DataFrame, width: int, percent: int, ranges: int) -> DataFrame:
+    """The nodes (node, repeated for equal texts) with at least `percent` of their shingles in other rows too.
+
+    A node without them shares less than `percent` with any text.  Hashes are
+    compared by range, with 32 more bits; the few that agree by chance only
+    keep a node too many.
+    """
+    schema = "part long, range long, hashes binary, places binary"
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["part", "range", "hashes", "places"])
+
+    def deal(part: int, sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes, shingles = np.array([len(s) for s in sets], np.int64), np.concatenate(sets)
+        of = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(of, kind="stable")
+        hashes, places, of = shingles[order].astype(np.uint32), np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order], of[order]
+        cuts = [*np.flatnonzero(np.diff(of, prepend=-1)), len(of)]
+        rows = [(part, int(of[a]), hashes[a:b].tobytes(), places[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+        # The nodes of a part travel with it, in a range of their own.
+        return table([*rows, (part, -1 - part, np.array([_node(s) for s in sets], np.int64).tobytes(), sizes.tobytes())])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sets, held = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for s in shingle_sets(batch["text"], width):
+                if len(s):
+                    sets.append(s)
+                    held += len(s)
+                if held >= PART_SHINGLES or len(sets) >= PART_SETS:
+                    yield deal(part, sets)
+                    part, sets, held = part + 1, [], 0
+        if sets:
+            yield deal(part, sets)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        if rows["range"][0].as_py() < 0:
+            return rows
+        parts = [np.frombuffer(h, np.uint32) for h in rows["hashes"].to_pylist()]
+        hashes = np.concatenate(parts)
+        order = np.argsort(hashes)
+        same = np.diff(hashes[order]) == 0
+        shared = np.zeros(len(hashes), bool)
+        shared[order] = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+        shared = np.split(shared, np.cumsum([len(p) for p in parts])[:-1])
+        places = [np.frombuffer(p, np.uint16)[s].tobytes() for p, s in zip(rows["places"].to_pylist(), shared)]
+        return pa.table({"part": rows["part"], "range": rows["range"], "hashes": pa.nulls(len(rows), pa.binary()), "places": pa.array(places, pa.binary())})
+
+    def judge(rows: pa.Table) -> pa.Table:
+        own = rows["range"].to_numpy() < 0
+        nodes, sizes = (np.frombuffer(rows[c].filter(pa.array(own))[0].as_py(), np.int64) for c in ("hashes", "places"))
+        places = np.frombuffer(b"".join(rows["places"].filter(pa.array(~own)).to_pylist()), np.uint16)
+        return pa.table({"node": nodes[100 * np.bincount(places, minlength=len(nodes)) >= percent * sizes]})
+
+    return docs.select("text").mapInArrow(ask, schema).groupBy("range").applyInArrow(compare, schema).groupBy("part").applyInArrow(judge, "node long")
+
+
 def _named(chosen: Column) -> Column:
     return F.struct(chosen["node"].alias("centre"), chosen["root"].alias("centre_root"))
 
@@ -106,6 +170,37 @@ def star_pairs(nodes: DataFrame, bands: Sequence[int], seeds: Sequence[int]) ->
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def prefix_pairs(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of nodes of different components: all that can share `percent` of their union.
+
+    Shingles are ordered from rare to common.  The first one that two sets
+    share has a place in each, and the sets share no more than what follows
+    it, which bounds the size of the other set (`reach`).  So a shingle that
+    many texts hold pairs only those of fitting size and place, and texts of
+    one component are not paired at all.
+    """
+    shingles = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = shingles.join(common, "shingle").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    placed = ordered.select("node", "n", F.size("common").alias("left"), F.posexplode("common").alias("at", "of"))
+    reach = F.floor((F.col("left") - F.col("at")) * (100 + percent) / percent + 1e-6) - F.col("n")
+    placed = placed.select("node", "n", F.col("of.shingle").alias("shingle"), reach.alias("reach")).where(100 * F.col("reach") >= percent * F.col("n"))
+    placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Sets that share enough are in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n") / max(1.01 * math.log(100 / percent), 0.01))
+    key = [F.col("shingle"), band.alias("band"), F.col("root")]
+    member = F.struct("node", "n", "reach")
+    held = lambda rows, name: rows.groupBy(*key).agg(
+        F.collect_list(member).alias(name), F.min("n").alias(f"{name}_least"), F.max("reach").alias(f"{name}_reach")
+    ).withColumnRenamed("root", f"{name}_root")
+    small = held(placed.where("reach >= n"), "small").withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    both = small.join(held(placed, "large"), ["shingle", "band"]).where("small_root != large_root and small_reach >= large_least and large_reach >= small_least")
+    one = both.select(F.explode("small").alias("x"), "large")
+    fits = lambda y: (y["n"] >= F.col("x.n")) & (y["n"] <= F.col("x.reach")) & (y["reach"] >= F.col("x.n"))
+    pairs = one.select(F.col("x.node").alias("one"), F.explode(F.filter("large", fits)).alias("y")).select("one", F.col("y.node").alias("other"))
+    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share at least `percent` of their union."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -135,6 +230,13 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """node, signature, root and members (the size of the component) of each of `nodes`."""
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))  # the root itself has no row
+    grouped = nodes.select("node", "signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return grouped.join(sizes, "root", "left").fillna(1, ["members"])
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets share `percent` of their union, directly or in a chain.
 
@@ -146,26 +248,24 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sketches = materialize(sketch(docs, width), "sketches")
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = materialize(nodes, "nodes")
-    alone = nodes.select("node", "signature", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("members"))
-    pairs = materialize(star_pairs(alone, BANDS, [0]), "pairs")
-    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node"), "paired")
-    of_pairs = paired.select(F.col("doc_id").alias("of"))
-    own = docs.select("doc_id", "text").join(of_pairs, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
-    sets = full_sets(own, width).join(paired.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    ranges = (sketches.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES + 1
+    shared = with_shared_shingles(docs, width, percent, ranges).distinct()
+    able = materialize(shared.join(nodes, "node"), "able")
+    of_able = able.select(F.col("doc_id").alias("of"))
+    own = docs.select("doc_id", "text").join(of_able, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+    sets = full_sets(own, width).join(able.select("node"), "node", "left_semi").dropDuplicates(["node"])
     sets = materialize(sets, "sets")
+    alone = able.select("node", "signature", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("members"))
+    pairs = materialize(star_pairs(alone, BANDS, [0]), "pairs")
     roots = components(confirmed(pairs, sets, percent))
 
-    tried, seed = pairs, 1
-    while True:
-        sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))  # the root itself has no row
-        grouped = paired.select("node", "signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        grouped = grouped.join(sizes, "root", "left").fillna(1, ["members"])
-        again = materialize(star_pairs(grouped, CLOSE_BANDS, range(seed, seed + CENTRES)).join(tried, ["a", "b"], "left_anti"), "pairs")
+    tried = pairs
+    for candidates in (lambda: star_pairs(with_roots(able, roots), CLOSE_BANDS, range(1, 1 + CENTRES)), lambda: prefix_pairs(sets, roots, percent)):
+        again = materialize(candidates().join(tried, ["a", "b"], "left_anti"), "pairs")
         more = materialize(confirmed(again, sets, percent), "confirmed")
-        if more.isEmpty():
-            break
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-        tried, seed = tried.union(again), seed + CENTRES
+        if not more.isEmpty():
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        tried = tried.union(again)
 
     groups = roots.join(nodes.select("node", "doc_id"), "node").groupBy("root").agg(F.min("doc_id").alias("least"))
     rooted = nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("root_doc"))

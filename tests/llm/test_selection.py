@@ -118,6 +118,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: find(i) for i in sets}
 
 
+def test_near_duplicates_in_a_template_of_texts_without_partner(spark):
+    draw = random.Random(7)
+    template = " ".join(f"t{i}" for i in range(89))  # 86 shingles of four words
+    tail = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(i, f"{template} {tail(i, 14)}") for i in range(3_000)]
+    for i in range(0, 400, 2):  # partners share four more shingles: 90 of 110
+        rows[i + 1] = (i + 1, f"{template} {tail(i, 4)} {tail(i + 1, 10)}")
+    draw.shuffle(rows)
+    got = group_near_duplicates(documents(spark, rows), width=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 if i < 400 else i for i in range(3_000)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = group_near_duplicates(documents(spark, ODD)).collect()
     assert len(got) == len(ODD)
