@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlens import profile
 from flowlens.functions.numeric import is_finite, is_missing
 from flowlens.operators.profiling import duplicate_groups, dtype_of, measure_columns, with_normalized_label
+from flowlens.session import materialize
 
 
 class DirtyTableError(ValueError):
@@ -51,13 +52,13 @@ def flag_columns(cols: Sequence[str] = profile.SENTINEL_COLUMNS, suffix: str = p
 def clean_with_funnel(flows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Run the five cleaning steps; return (clean table, one row per step with rows in and out).
 
-    All step counts and the constant-column test come from one aggregation over
-    the deduplicated rows, so the funnel costs one shuffle (the dedup) and one scan.
+    The deduplicated rows are stored once: the step counts, the constant-column
+    test and every later use of the clean table read them back.
     """
     spark = flows.sparkSession
     flows = with_normalized_label(flows)
     measures = measure_columns(flows)
-    deduped = deduplicate(flows, measures)
+    deduped = materialize(deduplicate(flows, measures), "deduplicated")
     keep_rates = finite_rates(deduped)
     keep_all = keep_rates & valid_duration()
     staged = encode_sentinels(deduped)
