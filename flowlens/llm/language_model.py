@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from flowlens.llm.shingles import text_blocks, word_hashes
 from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
-#: Documents whose words are counted and looked up together.
-CHUNK_ROWS = 8_192
+#: Size of the documents whose words are counted and looked up together: bytes of text, and what a short text costs at least.
+CHUNK_BYTES, ROW_BYTES = 1 << 24, 1 << 10
 
 
 def byte_contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +113,21 @@ def fit_context_tree(docs: DataFrame) -> ContextTree:
     return ContextTree(counts["key"].to_numpy().astype(np.int64), counts["n"].to_numpy())
 
 
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """Add `chunk`: neighbouring rows share one until it holds CHUNK_BYTES, so that its memory does not depend on long texts."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES
+            ends = before + np.cumsum(sizes)
+            before = int(ends[-1]) if len(ends) else before
+            yield batch.append_column("chunk", pa.array(first + (ends - sizes) // CHUNK_BYTES, pa.int64()))
+
+    docs = docs.select("doc_id", "held_out", "text")
+    return docs.mapInArrow(number, "doc_id long, held_out boolean, text string, chunk long")
+
+
 def count_words(chunks: DataFrame) -> DataFrame:
     """Occurrences in training texts of every word, for each chunk that holds it: chunk, word, count, first.
 
@@ -157,8 +173,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     bits_per_byte (code length by the context tree, the end counted as a byte).
     A null text is empty: its only token is the end.
     """
-    row = F.monotonically_increasing_id()
-    chunks = materialize(docs.select("doc_id", "held_out", "text", F.floor(row / CHUNK_ROWS).alias("chunk")), "chunks")
+    chunks = materialize(in_chunks(docs.withColumn("doc_id", F.col("doc_id").cast("long"))), "chunks")
     training = chunks.where("not held_out")
     tree = docs.sparkSession.sparkContext.broadcast(fit_context_tree(training))
     words = materialize(count_words(chunks), "words")
