@@ -125,28 +125,32 @@ def fit_index(sample: np.ndarray, lists: int, longest: float, k: int, recall: fl
     halve(points, np.arange(len(points)), min(lists, len(points)), out)
     index.centroids = np.array(out, np.float32)
     for _ in range(SETTLE):
-        far = [(index.centroids**2).sum(1) - 2 * points[i : i + 1024] @ index.centroids.T for i in range(0, len(points), 1024)]
-        home = np.concatenate([f.argmin(1) for f in far])
+        norms = (index.centroids**2).sum(1)
+        home = np.concatenate([(norms - 2 * points[i : i + 1024] @ index.centroids.T).argmin(1) for i in range(0, len(points), 1024)])
         order, count = np.argsort(home, kind="stable"), np.bincount(home, minlength=len(index.centroids))
         used = np.flatnonzero(count)
         starts = (count.cumsum() - count)[used]
         index.centroids[used] = np.add.reduceat(points[order], starts) / count[used, None]
     index.links = link(index.centroids)
-    asked = np.arange(0, len(sample), max(1, len(sample) // 512))
-    scores = sample[asked] @ sample.T
-    scores[np.arange(len(asked)), asked] = -np.inf
     k = min(k, len(sample) - 1)
     if not k:
         return index
-    best = np.argpartition(-scores, k - 1, 1)[:, :k]
-    ids, far = index.near(index.lift(sample[asked], True), len(index.centroids))
-    distance = np.full((len(asked), len(index.centroids)), np.inf)
-    np.put_along_axis(distance, ids, far, 1)
-    homes = index.homes(sample[best.ravel()])
-    owner = np.repeat(np.arange(len(asked)), k)[:, None]
-    needed = np.where(homes >= 0, distance[owner, homes], np.inf).min(1) / np.maximum(np.repeat(far[:, 0], k), 1e-12)
-    index.ratio = float(np.quantile(needed, recall)) * (1 + 1e-6)
-    index.reach = max(REACH, int((far <= index.ratio * far[:, :1]).sum(1).max()))
+    asked, needed, reached = np.arange(0, len(sample), max(1, len(sample) // 512)), [], []
+    for of in np.array_split(asked, -(-len(asked) // 64)):
+        rows = np.arange(len(of))[:, None]
+        scores = sample[of] @ sample.T
+        scores[rows[:, 0], of] = -np.inf
+        best = np.argpartition(scores, -k, 1)[:, -k:]
+        ids, far = index.near(index.lift(sample[of], True), len(index.centroids))
+        distance = np.full((len(of), len(index.centroids)), np.inf)
+        distance[rows, ids] = far
+        homes = index.homes(sample[best.ravel()]).reshape(len(of), -1)
+        found = np.where(homes >= 0, distance[rows, homes], np.inf).reshape(len(of), k, -1).min(2)
+        nearest = np.maximum(far[:, :1], 1e-12)
+        needed.append(found / nearest)
+        reached.append(far / nearest)
+    index.ratio = float(np.quantile(np.concatenate(needed), recall)) * (1 + 1e-6)
+    index.reach = max(REACH, int((np.concatenate(reached) <= index.ratio).sum(1).max()))
     return index
 
 
