@@ -52,7 +52,8 @@ def count_contexts(docs: DataFrame) -> DataFrame:
         counts = np.zeros(1 << 24, np.int64)
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                counts += np.bincount(byte_contexts(block)[0], minlength=1 << 24)
+                keys, n = np.unique(byte_contexts(block)[0], return_counts=True)
+                counts[keys] += n
         keys = np.flatnonzero(counts)
         for part in np.array_split(keys, -(-len(keys) // 100_000) or 1):
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(counts[part])], names=["key", "n"])
