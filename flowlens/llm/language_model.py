@@ -49,14 +49,14 @@ def count_contexts(docs: DataFrame) -> DataFrame:
     """How often each number of `byte_contexts` occurs in all texts: key, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << 24, np.int64)
+        counts = np.zeros(1 << 24, np.uint32)  # a task reads far less than 4 GB
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 keys, n = np.unique(byte_contexts(block)[0], return_counts=True)
-                counts[keys] += n
+                counts[keys] += n.astype(np.uint32)
         keys = np.flatnonzero(counts)
         for part in np.array_split(keys, -(-len(keys) // 100_000) or 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(counts[part])], names=["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(counts[part], pa.int64())], names=["key", "n"])
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -103,8 +103,9 @@ class ContextTree:
         found = []
         for block in text_blocks(texts):
             keys, ends = byte_contexts(block)
-            sums = np.cumsum(self.table[self.row[keys >> 8], keys & 255], dtype=np.float64)
-            found.append(np.diff(sums[ends - 1], prepend=0.0))
+            starts = np.concatenate([[0], ends[:-1]])
+            keys = self.row[keys >> 8].astype(np.int64) * 256 + (keys & 255)
+            found.append(np.add.reduceat(self.table.ravel()[keys], starts, dtype=np.float64))
         return np.concatenate(found) if found else np.empty(0)
 
 
