@@ -6,19 +6,17 @@ order that all sets share.  Only texts most of whose shingles occur in other
 texts can have a partner, and only they go on.  Bands of the signature are bucket keys.  In a
 bucket every member is paired with one centre only, so a bucket of a million
 copies gives a million pairs, not half a trillion.  Pairs are confirmed on the
-full sets, and confirmed links joined into components.  A second pass looks for
-links between components that share a bucket, with longer bands, in which only
-close texts meet.  There the centres come from the smallest component, so a
-text at the edge of a large group meets all of the group.  Buckets can miss
-links, so an exact join on the rarest shingles then finds every link left
-between components.
+full sets, and confirmed links joined into components.  Buckets can miss links,
+so an exact join on the rarest shingles then finds every link left between
+components.  It compares short marks of the sets first, which tell most texts
+just below the limit apart, so few sets are sent to be compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +29,10 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 BINS = 128
-#: Bins per band: first and second pass.
-BANDS, CLOSE_BANDS = (4,), (4, 8, 12, 16)
-#: Centres of a bucket in the second pass.
-CENTRES = 4
+#: Bins per band.
+BAND = 4
+#: Bits of a set's marks, and most texts of a shingle that are compared with others in one go.
+MARK_BITS, BLOCK = 1024, 1_000
 #: Shingles that are compared with each other, and sent, in one go.
 RANGE_SHINGLES, PART_SHINGLES, PART_SETS = 1_000_000, 4_000_000, 50_000
 _BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -74,8 +72,18 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     return hashed.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, node long, signature binary")
 
 
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """For each of `MARK_BITS` places, whether an odd number of hashes falls there, as 64-bit integers.
+
+    A shingle that only one of two sets holds changes one bit, so the sets
+    differ in at least as many shingles as their marks do in bits.
+    """
+    odd = np.bincount((shingles & np.uint64(MARK_BITS - 1)).astype(np.int64), minlength=MARK_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """node and its shingles, for each document with words."""
+    """node, its shingles and their marks, for each document with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +91,10 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
             for i in range(0, len(sets), 1_000):
                 part = sets[i : i + 1_000]
                 shingles = pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in part], pa.int64()), shingles], names=["node", "shingles"])
+                marked = pa.array([marks(s) for s in part], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in part], pa.int64()), shingles, marked], names=["node", "shingles", "marks"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>, marks array<long>")
 
 
 def with_shared_shingles(docs: DataFrame, width: int, percent: int, ranges: int) -> DataFrame:
@@ -146,27 +155,15 @@ def with_shared_shingles(docs: DataFrame, width: int, percent: int, ranges: int)
     return docs.select("text").mapInArrow(ask, schema).groupBy("range").applyInArrow(compare, schema).groupBy("part").applyInArrow(judge, "node long")
 
 
-def _named(chosen: Column) -> Column:
-    return F.struct(chosen["node"].alias("centre"), chosen["root"].alias("centre_root"))
-
-
-def star_pairs(nodes: DataFrame, bands: Sequence[int], seeds: Sequence[int]) -> DataFrame:
-    """Pairs (a, b), a < b, of nodes of different components: members of a bucket with the bucket's centres.
-
-    A centre is a member of the smallest component in the bucket, chosen by hash, one for each seed.
-    `nodes` has node, signature, root (the component) and members (its size).
-    """
+def star_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of `nodes` (node, signature): the members of each bucket with its centre, chosen by hash."""
     around = F.concat("signature", "signature")
-    keys = [F.xxhash64(F.substring(around, 4 * at + 1, 4 * size), F.lit(size), F.lit(at)) for size in bands for at in range(0, BINS, 4)]
-    # Buckets with the same members choose the same centres, which keeps pairs few.
-    chosen = [F.min(F.struct("members", F.xxhash64("node", F.lit(s)), "node", "root")) for s in seeds]
-    members = nodes.select("node", "root", "members", F.explode(F.array(*keys)).alias("bucket"))
-    centres = members.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.array_distinct(F.transform(F.array(*chosen), _named)).alias("centres")
-    )
-    centres = centres.where("low != high").select("bucket", F.explode("centres").alias("centre"))
-    centres = centres.select("bucket", "centre.*")
-    pairs = members.join(centres, "bucket").where("root != centre_root")
+    keys = [F.xxhash64(F.substring(around, 4 * at + 1, 4 * BAND), F.lit(at)) for at in range(0, BINS, BAND)]
+    members = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    # Buckets with the same members choose the same centre, which keeps pairs few.
+    centres = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node"), "node")).alias("least"), F.count("*").alias("held"))
+    centres = centres.where("held > 1").select("bucket", F.col("least.node").alias("centre"))
+    pairs = members.join(centres, "bucket").where("node != centre")
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -176,27 +173,38 @@ def prefix_pairs(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     Shingles are ordered from rare to common.  The first one that two sets
     share has a place in each, and the sets share no more than what follows
     it, which bounds the size of the other set (`reach`).  So a shingle that
-    many texts hold pairs only those of fitting size and place, and texts of
-    one component are not paired at all.
+    many texts hold pairs only those of fitting size and place.  Their marks
+    must also agree as far as the sets have to.  Texts are compared in blocks
+    of about `BLOCK`; those of one large component have blocks of their own,
+    which are not compared with each other.
     """
     shingles = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     ordered = shingles.join(common, "shingle").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
     placed = ordered.select("node", "n", F.size("common").alias("left"), F.posexplode("common").alias("at", "of"))
     reach = F.floor((F.col("left") - F.col("at")) * (100 + percent) / percent + 1e-6) - F.col("n")
-    placed = placed.select("node", "n", F.col("of.shingle").alias("shingle"), reach.alias("reach")).where(100 * F.col("reach") >= percent * F.col("n"))
-    placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = placed.select("node", "n", "of.*", reach.alias("reach")).where(100 * F.col("reach") >= percent * F.col("n"))
+
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))  # the root itself has no row
+    known = sets.select("node", "marks").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(sizes, "root", "left")
+    home = F.when(F.col("members") >= BLOCK, F.col("root"))
+    placed = placed.join(known.select("node", "marks", "root", home.alias("home")), "node")
     # Sets that share enough are in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n") / max(1.01 * math.log(100 / percent), 0.01))
-    key = [F.col("shingle"), band.alias("band"), F.col("root")]
-    member = F.struct("node", "n", "reach")
-    held = lambda rows, name: rows.groupBy(*key).agg(
-        F.collect_list(member).alias(name), F.min("n").alias(f"{name}_least"), F.max("reach").alias(f"{name}_reach")
-    ).withColumnRenamed("root", f"{name}_root")
+    block = F.pmod(F.xxhash64("node"), F.floor(F.col("texts") / BLOCK) + 1)
+    key = [F.col("shingle"), band.alias("band"), F.col("home"), block.alias("block")]
+    member = F.struct("node", "root", "n", "reach", "marks")
+    held = lambda rows, name: rows.groupBy(*key).agg(F.collect_list(member).alias(name)).drop("block").withColumnRenamed("home", f"{name}_home")
     small = held(placed.where("reach >= n"), "small").withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    both = small.join(held(placed, "large"), ["shingle", "band"]).where("small_root != large_root and small_reach >= large_least and large_reach >= small_least")
+    both = small.join(held(placed, "large"), ["shingle", "band"]).where("small_home is null or large_home is null or small_home != large_home")
     one = both.select(F.explode("small").alias("x"), "large")
-    fits = lambda y: (y["n"] >= F.col("x.n")) & (y["n"] <= F.col("x.reach")) & (y["reach"] >= F.col("x.n"))
+
+    def fits(y: Column) -> Column:
+        x = F.col("x")
+        differ = F.aggregate(F.zip_with(x["marks"], y["marks"], lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+        sized = (y["n"] >= x["n"]) & (y["n"] <= x["reach"]) & (y["reach"] >= x["n"]) & (y["root"] != x["root"])
+        return sized & ((100 + percent) * differ <= (100 - percent) * (x["n"] + y["n"]))
+
     pairs = one.select(F.col("x.node").alias("one"), F.explode(F.filter("large", fits)).alias("y")).select("one", F.col("y.node").alias("other"))
     return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
 
@@ -230,13 +238,6 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
-def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """node, signature, root and members (the size of the component) of each of `nodes`."""
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))  # the root itself has no row
-    grouped = nodes.select("node", "signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return grouped.join(sizes, "root", "left").fillna(1, ["members"])
-
-
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets share `percent` of their union, directly or in a chain.
 
@@ -255,17 +256,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     own = docs.select("doc_id", "text").join(of_able, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
     sets = full_sets(own, width).join(able.select("node"), "node", "left_semi").dropDuplicates(["node"])
     sets = materialize(sets, "sets")
-    alone = able.select("node", "signature", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("members"))
-    pairs = materialize(star_pairs(alone, BANDS, [0]), "pairs")
-    roots = components(confirmed(pairs, sets, percent))
-
-    tried = pairs
-    for candidates in (lambda: star_pairs(with_roots(able, roots), CLOSE_BANDS, range(1, 1 + CENTRES)), lambda: prefix_pairs(sets, roots, percent)):
-        again = materialize(candidates().join(tried, ["a", "b"], "left_anti"), "pairs")
-        more = materialize(confirmed(again, sets, percent), "confirmed")
-        if not more.isEmpty():
-            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-        tried = tried.union(again)
+    roots = components(confirmed(materialize(star_pairs(able), "pairs"), sets, percent))
+    missed = materialize(confirmed(materialize(prefix_pairs(sets, roots, percent), "pairs"), sets, percent), "confirmed")
+    if not missed.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
 
     groups = roots.join(nodes.select("node", "doc_id"), "node").groupBy("root").agg(F.min("doc_id").alias("least"))
     rooted = nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("root_doc"))

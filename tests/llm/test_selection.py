@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from flowlens.llm.mixing import mix_sources
-from flowlens.llm.near_duplicates import group_near_duplicates
+from flowlens.llm.near_duplicates import group_near_duplicates, marks
 from flowlens.llm.quality_model import FactorisationMachine, joined, learn_quality, quality_score, text_features
 from flowlens.llm.quality_rules import judge_statistics, text_statistics
 from flowlens.llm.shingles import shingle_sets
@@ -53,6 +53,23 @@ def test_mix_splits_copies_of_one_row(spark):
     assert taken["b"] == 6000 and taken["a"] == pytest.approx(12000, rel=0.05)
 
 
+def test_mix_repeats_no_document_beyond_the_limit(spark):
+    rows = [(i, " " if i % 2 else "few words", "en", "a", 0) for i in range(200)] + [(900 + i, "some more words " * 90, "en", "b", 0) for i in range(9)]
+    got = mix_sources(documents(spark, rows), weights=(9, 1)).collect()
+    assert {r["repeats"] for r in got if r["source"] == "a"} == {3} and max(r["repeats"] for r in got) == 3
+
+
+def test_marks_bound_how_far_sets_differ():
+    draw = np.random.default_rng(8)
+    for size in (1, 50, 3_000):
+        whole = draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        for _ in range(50):
+            one, other = (set(draw.choice(whole, size).tolist()) for _ in range(2))
+            differ = marks(np.array([*one], np.uint64)) ^ marks(np.array([*other], np.uint64))
+            bits = np.bitwise_count(differ.view(np.uint64)).sum()
+            assert bits <= len(one ^ other)
+
+
 def test_text_statistics_equal_counting(spark):
     draw = random.Random(2)
     texts = [" ".join(draw.choices(["a", "B|", "c#", "dé\n", "\n\n"], k=draw.randint(0, 40))) for _ in range(200)]
