@@ -118,13 +118,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), share: floa
     place = F.shiftright("hash", shift)
     draw = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / float(1 << 30)
     joins = (place < F.col("cut.edge")) | ((place == F.col("cut.edge")) & (draw < F.col("cut.edge_share")))
+    repeats = F.least(F.col("cut.passes") + joins.cast("bigint"), F.lit(max_repeats).cast("bigint"))
     return (
         docs.select(
             F.struct(*[c for c in docs.columns if c.lower() not in added]).alias("doc"),
             "source", size.alias("size"), _content_hash().alias("hash"), F.monotonically_increasing_id().alias("row"),
         )
         .join(cuts, F.col("source").eqNullSafe(F.col("of")))
-        .select("doc.*", "size", "cut.source_size", "cut.target", (F.col("cut.passes") + joins.cast("bigint")).alias("repeats"))
+        .select("doc.*", "size", "cut.source_size", "cut.target", repeats.alias("repeats"))
     )
 
 

@@ -87,8 +87,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     Each document ends with `end_id`; a null text has that id only; null
     doc_ids come first.  Returns the stored list of files: file, start (ids in
     all files before it), n_docs, n_tokens.  A task that runs twice writes two
-    files, and the list names one of them.  Vocabularies of up to 65,536 ids.
+    files, and the list names one of them.  Ids take two bytes, so a vocabulary
+    of more than 65,536 ids is refused.
     """
+    if max(end_id + 1, piece_encoder(tokenizer, WORDS).tokenizer.get_vocab_size()) > 1 << 16:
+        raise ValueError(f"{tokenizer} has more ids than two bytes can hold")
     digest = train_dictionary(docs, tokenizer, folder)
     schema = pa.schema([("doc_id", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.int64())], {"dictionary": digest})
 

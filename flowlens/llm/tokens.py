@@ -23,8 +23,9 @@ class PieceEncoder:
     """Encodes texts with a tokenizer file and remembers the ids of pieces seen before.
 
     The ids are those of encoding the whole text, as no token crosses the
-    border of a piece.  Strings of special tokens are ordinary text.  At most
-    `remember` pieces are kept, about 200 MB.
+    border of a piece.  Strings that the tokenizer file adds to its vocabulary,
+    such as end marks, become their one id.  At most `remember` pieces are
+    kept, about 200 MB.
     """
 
     def __init__(self, path: str, pieces: re.Pattern, remember: int = 1_000_000):
@@ -32,13 +33,24 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # added strings are cut out first
+        added = self.tokenizer.get_added_tokens_decoder()
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values()):
+            raise ValueError(f"{path} adds tokens that depend on the text around them")
+        self.added = {t.content: array("I", [i]).tobytes() for i, t in added.items()}
+        self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.pieces, self.remember = pieces, remember
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        return b"".join(map(self._encode_part, _parts(text or "")))
+        text = text or ""
+        if not any(t in text for t in self.added):
+            return self._encode_plain(text)
+        return b"".join([self.added.get(part) or self._encode_plain(part) for part in self.cuts.split(text)])
+
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self._encode_part, _parts(text)))
 
     def _encode_part(self, text: str) -> bytes:
         pieces = self.pieces.findall(text)
