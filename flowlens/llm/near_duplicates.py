@@ -57,19 +57,19 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, node (identifies the set of shingles) and signature of each document."""
+    """doc_id, text_hash, n_shingles and node (identifies the set of shingles) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), _node(s), signature(s).tobytes() if len(s) else None) for s in shingle_sets(batch["text"], width)]
-            sizes, nodes, signatures = zip(*rows) if rows else ((), (), ())
+            rows = [(len(s), _node(s)) for s in shingle_sets(batch["text"], width)]
+            sizes, nodes = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
-                names=["doc_id", "text_hash", "n_shingles", "node", "signature"],
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                names=["doc_id", "text_hash", "n_shingles", "node"],
             )
 
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return hashed.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, node long, signature binary")
+    return hashed.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, node long")
 
 
 def marks(shingles: np.ndarray) -> np.ndarray:
@@ -83,7 +83,7 @@ def marks(shingles: np.ndarray) -> np.ndarray:
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """node, its shingles and their marks, for each document with words."""
+    """node, its shingles, their marks and signature, for each document with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +92,11 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
                 part = sets[i : i + 1_000]
                 shingles = pa.array([s.view(np.int64) for s in part], pa.list_(pa.int64()))
                 marked = pa.array([marks(s) for s in part], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in part], pa.int64()), shingles, marked], names=["node", "shingles", "marks"])
+                signed = pa.array([signature(s).tobytes() for s in part], pa.binary())
+                nodes = pa.array([_node(s) for s in part], pa.int64())
+                yield pa.RecordBatch.from_arrays([nodes, shingles, marked, signed], names=["node", "shingles", "marks", "signature"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>, marks array<long>")
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>, marks array<long>, signature binary")
 
 
 def with_shared_shingles(docs: DataFrame, width: int, percent: int, ranges: int) -> DataFrame:
@@ -184,6 +186,7 @@ def prefix_pairs(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     placed = ordered.select("node", "n", F.size("common").alias("left"), F.posexplode("common").alias("at", "of"))
     reach = F.floor((F.col("left") - F.col("at")) * (100 + percent) / percent + 1e-6) - F.col("n")
     placed = placed.select("node", "n", "of.*", reach.alias("reach")).where(100 * F.col("reach") >= percent * F.col("n"))
+    placed = materialize(placed, "prefixes")
 
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"))  # the root itself has no row
     known = sets.select("node", "marks").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(sizes, "root", "left")
@@ -247,7 +250,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     doc_ids never name a group unless it has no other.
     """
     sketches = materialize(sketch(docs, width), "sketches")
-    nodes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    nodes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = materialize(nodes, "nodes")
     ranges = (sketches.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES + 1
     shared = with_shared_shingles(docs, width, percent, ranges).distinct()
@@ -256,7 +259,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     own = docs.select("doc_id", "text").join(of_able, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
     sets = full_sets(own, width).join(able.select("node"), "node", "left_semi").dropDuplicates(["node"])
     sets = materialize(sets, "sets")
-    roots = components(confirmed(materialize(star_pairs(able), "pairs"), sets, percent))
+    roots = components(confirmed(materialize(star_pairs(sets), "pairs"), sets, percent))
     missed = materialize(confirmed(materialize(prefix_pairs(sets, roots, percent), "pairs"), sets, percent), "confirmed")
     if not missed.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
