@@ -1,11 +1,7 @@
 """Score text with context-tree weighting over bytes, and with word frequencies.
 
-A byte is eight binary decisions.  Each decision has a tree of contexts: no
-byte before it, the last byte, the last two.  Every node estimates the decision
-from its counts (Krichevsky-Trofimov), and nodes are mixed by how well they
-predicted the corpus, so deep contexts count where they have proved themselves.
-With two bytes of context the model has at most 2^24 probabilities, which fit
-every executor however large the corpus is.
+Texts are scored in chunks.  Each chunk is joined with the word counts and the
+prices of byte runs that it holds, so a task never needs a whole model.
 """
 
 from __future__ import annotations
@@ -19,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.context_tree import Prices, count_runs, fit_prices
 from flowlens.llm.quality_model import held_out
 from flowlens.llm.shingles import text_blocks, word_hashes
 from flowlens.session import materialize
@@ -28,93 +25,6 @@ from flowlens.sources.tables import read_table
 CHUNK_BYTES, ROW_BYTES = 1 << 24, 1 << 10
 
 
-def byte_contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the lower-cased texts with the two before it, as one number, and where each text ends.
-
-    A text ends with a zero byte and begins after two of them.
-    """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    ends = offsets[1:] - offsets[0]
-    data = np.insert(np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int32), ends, 0)
-    ends = ends + np.arange(1, len(ends) + 1)
-    last = np.concatenate([[0], data[:-1]])
-    before = np.concatenate([[0, 0], data[:-2]])[: len(data)]
-    before[np.minimum(ends[:-1], len(data) - 1)] = 0  # the byte before the last one belongs to another text
-    return (before << 16) | (last << 8) | data, ends
-
-
-def count_contexts(docs: DataFrame) -> DataFrame:
-    """How often each number of `byte_contexts` occurs in all texts: key, n."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << 24, np.uint32)  # a task reads far less than 4 GB
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                keys, n = np.unique(byte_contexts(block)[0], return_counts=True)
-                counts[keys] += n.astype(np.uint32)
-        keys = np.flatnonzero(counts)
-        for part in np.array_split(keys, -(-len(keys) // 100_000) or 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(counts[part], pa.int64())], names=["key", "n"])
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = sum(np.log(x + i) for i in range(6))
-    x = x + 6
-    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
-
-
-class ContextTree:
-    """Log10 probabilities of a byte after two others, fitted to context counts."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        pairs = np.unique(np.concatenate([keys >> 8, np.arange(256)]))
-        seen = np.zeros((len(pairs), 256), np.float64)
-        seen[np.searchsorted(pairs, keys >> 8), keys & 255] = counts
-        short = np.zeros((256, 256))
-        np.add.at(short, pairs & 255, seen)
-        #: Row of `table` per pair of bytes; pairs never seen use the last 256 rows, one per last byte.
-        self.row = np.tile(np.arange(256, dtype=np.int32) + len(pairs), 256)
-        self.row[pairs] = np.arange(len(pairs))
-        parent = np.concatenate([pairs & 255, np.arange(256)])
-        deep = np.concatenate([seen, np.zeros((256, 256))])
-        log_table = np.zeros((len(parent), 256))
-        for level in range(8):  # from the highest bit to the lowest
-            halves = lambda c: c.reshape(len(c), 1 << level, 2, -1).sum(3)
-            two, one, none = halves(deep), halves(short), halves(short.sum(0, keepdims=True))
-            fit = lambda c: _log_gamma(c[..., 0] + 0.5) + _log_gamma(c[..., 1] + 0.5) - np.log(np.pi) - _log_gamma(c.sum(2) + 1)
-            likely = lambda c: (c + 0.5) / (c.sum(2, keepdims=True) + 1)
-            below = np.zeros(one.shape[:2])
-            np.add.at(below, parent, fit(two))
-            whole_one = np.logaddexp(fit(one), below) - np.log(2)
-            whole_none = np.logaddexp(fit(none), whole_one.sum(0, keepdims=True)) - np.log(2)
-            stop_one = np.exp(fit(one) - np.log(2) - whole_one)[..., None]
-            stop_none = np.exp(fit(none) - np.log(2) - whole_none)[..., None]
-            mixed = stop_one[parent] * likely(one)[parent] + (1 - stop_one[parent]) * likely(two)
-            mixed = stop_none * likely(none) + (1 - stop_none) * mixed
-            log_table += np.repeat(np.log10(mixed).reshape(len(parent), -1), 256 >> (level + 1), axis=1)
-        self.table = log_table.astype(np.float32)
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
-        found = []
-        for block in text_blocks(texts):
-            keys, ends = byte_contexts(block)
-            starts = np.concatenate([[0], ends[:-1]])
-            keys = self.row[keys >> 8].astype(np.int64) * 256 + (keys & 255)
-            found.append(np.add.reduceat(self.table.ravel()[keys], starts, dtype=np.float64))
-        return np.concatenate(found) if found else np.empty(0)
-
-
-def fit_context_tree(docs: DataFrame) -> ContextTree:
-    """The model of all texts of `docs`.  The driver receives one count per context seen, 2^24 at most."""
-    counts = count_contexts(docs).toArrow()
-    return ContextTree(counts["key"].to_numpy().astype(np.int64), counts["n"].to_numpy())
-
-
 def in_chunks(docs: DataFrame) -> DataFrame:
     """Add `chunk`: neighbouring rows share one until it holds CHUNK_BYTES, so that its memory does not depend on long texts."""
 
@@ -176,19 +86,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     A null text is empty: its only token is the end.
     """
     chunks = materialize(in_chunks(docs.withColumn("doc_id", F.col("doc_id").cast("long"))), "chunks")
-    training = chunks.where("not held_out")
-    tree = docs.sparkSession.sparkContext.broadcast(fit_context_tree(training))
+    runs = materialize(count_runs(chunks), "chunk-runs")
     words = materialize(count_words(chunks), "words")
-    texts = training.count()
+    texts = chunks.where("not held_out").count()
     total, distinct = words.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
     total, distinct = total + texts, distinct + (texts > 0)
     scale = total + 0.1 * (distinct + 1)
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["word"].to_numpy().view(np.uint64))
-        names, counts = known["word"].to_numpy().view(np.uint64)[order], known["count"].to_numpy()[order]
+        keys, values, is_word = (known[c].to_numpy() for c in ("key", "value", "is_word"))
+        prices = Prices(keys[~is_word], values[~is_word])
+        names, counts = keys[is_word].view(np.uint64), values[is_word]
+        order = np.argsort(names)
+        names, counts = names[order], counts[order]
         column = rows["text"].combine_chunks()
-        sizes, seen, base = [], [], []
+        sizes, seen, base, likely = [], [], [], []
         for block in text_blocks(column):
             found, ends = word_hashes(block)
             count = counts[np.searchsorted(names, found)] if len(found) else np.empty(0, np.int64)
@@ -196,7 +108,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             sizes.append(np.diff(ends, prepend=0) + 1)
             seen.append(upto(count > 0) + (texts > 0))
             base.append(upto(np.log10((count + 0.1) / scale)) + np.log10((texts + 0.1) / scale))
-        likely, size = tree.value.score(column), pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False) + 1
+            likely.append(prices.score(block))
+        likely, size = np.concatenate(likely), pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False) + 1
         join = lambda parts, kind: pa.array(np.concatenate(parts) if parts else [], kind)
         return pa.table({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": join(sizes, pa.int64()), "n_known": join(seen, pa.int64()),
@@ -205,8 +118,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    looked_up = words.select("chunk", "word", "count").groupBy("chunk")
-    return chunks.groupBy("chunk").cogroup(looked_up).applyInArrow(score, schema)
+    known = words.select("chunk", F.col("word").alias("key"), F.col("count").cast("double").alias("value"), F.lit(True).alias("is_word"))
+    priced = runs.join(fit_prices(runs), "run").select("chunk", F.col("run").alias("key"), F.col("price").alias("value"), F.lit(False).alias("is_word"))
+    return chunks.groupBy("chunk").cogroup(known.unionAll(priced).groupBy("chunk")).applyInArrow(score, schema)
 
 
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
