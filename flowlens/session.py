@@ -35,5 +35,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     it, and the planner knows its size.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
