@@ -22,7 +22,7 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 #: Size of the documents whose words are counted and looked up together: bytes of text, and what a short text costs at least.
-CHUNK_BYTES, ROW_BYTES = 1 << 24, 1 << 10
+CHUNK_BYTES, ROW_BYTES = 1 << 25, 1 << 10
 
 
 def in_chunks(docs: DataFrame) -> DataFrame:
@@ -94,9 +94,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scale = total + 0.1 * (distinct + 1)
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        keys, values, is_word = (known[c].to_numpy() for c in ("key", "value", "is_word"))
-        prices = Prices(keys[~is_word], values[~is_word])
-        names, counts = keys[is_word].view(np.uint64), values[is_word]
+        is_word = pc.is_valid(known["count"])
+        runs, known = known.filter(pc.invert(is_word)), known.filter(is_word)
+        prices = Prices(runs["key"].to_numpy(), runs["price"].to_numpy())
+        names, counts = known["key"].to_numpy().view(np.uint64), known["count"].to_numpy()
         order = np.argsort(names)
         names, counts = names[order], counts[order]
         column = rows["text"].combine_chunks()
@@ -118,8 +119,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    known = words.select("chunk", F.col("word").alias("key"), F.col("count").cast("double").alias("value"), F.lit(True).alias("is_word"))
-    priced = runs.join(fit_prices(runs), "run").select("chunk", F.col("run").alias("key"), F.col("price").alias("value"), F.lit(False).alias("is_word"))
+    known = words.select("chunk", F.col("word").alias("key"), "count", F.lit(None).cast("double").alias("price"))
+    priced = runs.join(fit_prices(runs), "run").select("chunk", F.col("run").alias("key"), F.lit(None).cast("long").alias("count"), "price")
     return chunks.groupBy("chunk").cogroup(known.unionAll(priced).groupBy("chunk")).applyInArrow(score, schema)
 
 
