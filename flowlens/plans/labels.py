@@ -316,3 +316,49 @@ FROM t, lb WHERE lb.model = 'trees' AND lb.technique = 'weights'
 
 
 CV_HOLDOUT_GAP_SQL = _cv_holdout_gap_sql()
+
+
+GROUPS = ("alerted", "binary_only", "anomaly_only", "unflagged")
+
+
+def flag_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current verdicts with `group`: the first of alert queue, binary verdict and anomaly detector that flags the row."""
+    triaged = triaged_verdicts(read_table(spark, tables_dir, "verdicts"), read_table(spark, tables_dir, "model_versions"))
+    group = (
+        F.when(F.col("class") != profile.BENIGN, "alerted")
+        .when(F.col("attack_probability") >= F.col("attack_threshold"), "binary_only")
+        .when(F.col("anomalous"), "anomaly_only")
+        .otherwise("unflagged")
+    )
+    return triaged.withColumn("group", group)
+
+
+def second_look_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per analyst label, how many rows the alert queue holds, how many only another detector flags, and how many none does."""
+    truth = current_labels(read_table(spark, tables_dir, "analyst_labels")).select("file_id", "row_no", "label")
+    rows = flag_groups(spark, tables_dir).select("file_id", "row_no", "group").join(truth, ["file_id", "row_no"])
+    return rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("group") == g).alias(g) for g in GROUPS])
+
+
+def write_second_look(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the rows that only the binary verdict or the anomaly detector flags, labeled or not; an existing path is never overwritten."""
+    queue = flag_groups(spark, tables_dir).where(F.col("group").isin("binary_only", "anomaly_only"))
+    columns = ("file_id", "row_no", "verdict_id", "model_version", "scored_at", "attack_probability", "anomaly_score", "group")
+    queue.select(*columns).write.mode("errorifexists").parquet(path)
+
+
+SECOND_LOOK_REVIEW_SQL = (
+    CURRENT_LABELS_SQL
+    + CURRENT_VERDICTS_SQL
+    + f"""
+, g AS (
+  SELECT file_id, row_no,
+         CASE WHEN {_G['class']} <> '{profile.BENIGN}' THEN 'alerted'
+              WHEN attack_probability >= attack_threshold THEN 'binary_only'
+              WHEN anomaly_score < cutoff_1 THEN 'anomaly_only' ELSE 'unflagged' END AS flagged
+  FROM cur LEFT JOIN model_versions USING (model_version)
+)
+SELECT true_label AS label, count(*) AS n, {', '.join(f"count(*) FILTER (flagged = '{x}') AS {x}" for x in GROUPS)}
+FROM g JOIN cl USING (file_id, row_no) GROUP BY true_label
+"""
+)

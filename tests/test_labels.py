@@ -12,6 +12,7 @@ CASES = [
     ("label_agreement", labels.label_agreement, labels.LABEL_AGREEMENT_SQL, ["model_version"]),
     ("daily_false_alarm_drift", labels.daily_false_alarm_drift, labels.DAILY_FALSE_ALARM_DRIFT_SQL, ["day", "model_version"]),
     ("cv_holdout_gap", labels.cv_holdout_gap, labels.CV_HOLDOUT_GAP_SQL, ["model_version"]),
+    ("second_look_review", labels.second_look_review, labels.SECOND_LOOK_REVIEW_SQL, ["label"]),
 ]
 
 
@@ -33,3 +34,13 @@ def test_merge_is_idempotent_and_order_free(spark):
     base = sorted(once.select(*cols).collect())
     assert sorted(twice.select(*cols).collect()) == base
     assert sorted(split.select(*cols).collect()) == base
+
+
+def test_second_look_queue_holds_what_only_other_detectors_flag(spark, tmp_path):
+    d, path = data_dir("sf0.01"), str(tmp_path / "queue")
+    labels.write_second_look(spark, d, path)
+    counts = {r["group"]: r["count"] for r in labels.flag_groups(spark, d).groupBy("group").count().collect()}
+    written = {r["group"]: r["count"] for r in spark.read.parquet(path).groupBy("group").count().collect()}
+    assert written == {g: n for g, n in counts.items() if g in ("binary_only", "anomaly_only")} and written
+    with pytest.raises(Exception, match="already exists"):
+        labels.write_second_look(spark, d, path)
