@@ -19,6 +19,8 @@ from flowlens.session import checkpoint_root
 from flowlens.sources.tables import read_table
 
 LATENESS = "4 days"
+#: Size of the files read in one batch, at most; a batch costs seconds however little it reads.
+BATCH_BYTES = 256 << 20
 
 
 def hourly_alert_counts(verdict_stream: DataFrame, versions: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -40,7 +42,7 @@ def run_alert_counts(
 ) -> DataFrame:
     """Drive the stream over everything available and return the final per-hour table."""
     schema = spark.read.parquet(verdicts_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(verdicts_path)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(verdicts_path)
     counts = hourly_alert_counts(stream, versions)
     q = (
         counts.writeStream.outputMode("complete")
