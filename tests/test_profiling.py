@@ -2,7 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flowlens.operators import positions
 from flowlens.plans import profiling as pr
+from flowlens.session import materialize
 from tests.conftest import data_dir
 from tests.oracle import assert_frames_match, duckdb_frame
 
@@ -69,3 +71,15 @@ def test_label_normalisation_laws(spark):
     assert got["BENIGN "][0] == "BENIGN"
     assert got["\tPortScan　"][0] == "PortScan"
     assert all(once == twice for once, twice in got.values())
+
+
+def test_medians_order_few_values(spark, monkeypatch):
+    """Exact quantiles of a large table put only the values near them in order."""
+    rows = spark.range(200_000).selectExpr("id % 2 AS g", "hash(id) / 7 AS x")
+    seen = []
+    monkeypatch.setattr(positions, "materialize", lambda df, label: seen.append(materialize(df, label)) or seen[-1])
+    found = {(r["g"], r["q"]): r["value"] for r in positions.exact_quantiles(rows, "x", [0.1, 0.5], ["g"]).collect()}
+    frame = rows.toPandas()
+    assert found == {(g, q): pytest.approx(np.quantile(frame.x[frame.g == g], q)) for g in (0, 1) for q in (0.1, 0.5)}
+    needed = seen[-1].select("g", "_part").distinct().join(seen[-2], ["g", "_part"]).agg({"_count": "sum"}).first()[0]
+    assert needed < 2_000
