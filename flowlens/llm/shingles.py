@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
-#: Text bytes hashed in one go, which bounds memory.
-BLOCK_BYTES = 4 << 20
+#: Text bytes hashed in one go, which bounds memory: hashing takes about 35 times as much.
+BLOCK_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -111,6 +112,16 @@ def test_shingles_equal_sets_of_tuples():
         assert len(hashes) == len(expected)
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(str(i * j) for j in range(300)) for i in range(10_000, 14_000)])
+    tracemalloc.start()
+    count = sum(len(hashes) for hashes in shingle_sets(texts, 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 4_000 * 297 and texts.nbytes > 8e6
+    assert peak < 40e6
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     draw = random.Random(5)
     rows = [(i, sentence(draw, draw.randint(3, 120)), "en", "a", 0) for i in range(60)]
