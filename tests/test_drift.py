@@ -48,6 +48,17 @@ def test_drift_over_many_ranges(spark, range_rows):
     check_drift(drift.compare_with_baseline(df, ["a", "b"], range_rows), df.toPandas(), ["a", "b"])
 
 
+def test_drift_sums_up_ranges_before_joining_by_file(spark, monkeypatch):
+    plans, write = [], drift.materialize
+    monkeypatch.setattr(drift, "materialize", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, label))
+    rows = [(("Monday", "Tuesday")[i % 2], float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "source_file string, a double")
+    check_drift(drift.compare_with_baseline(df, ["a"], 10), df.toPandas(), ["a"])
+    ordered = [plan for plan in plans if "Window" in plan]
+    # An outer join by file and feature would bring all values of a feature to one task.
+    assert ordered and not any("Outer" in plan for plan in ordered)
+
+
 def test_drift_without_baseline_or_rows(spark):
     df = spark.createDataFrame([("Friday", 1.0)], "source_file string, a double")
     assert [tuple(r) for r in drift.compare_with_baseline(df, ["a"]).collect()] == [("Friday", "a", 0, 1, None, None, 1.0)]
